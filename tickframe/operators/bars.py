@@ -123,24 +123,23 @@ def resample(bars: DataFrame, width_s: int) -> DataFrame:
     )
 
 
-def bucket_grid(bars: DataFrame, width_s: int, block_buckets: int = 4096) -> DataFrame:
-    """Every bucket label from each symbol's first to last bar, with its row position.
+def bucket_grid(bars: DataFrame, width_s: int, block_buckets: int = 4096, key: str = "symbol",
+                label: str = "bar_end") -> DataFrame:
+    """Every bucket label from each key's first to last label, with its row position.
 
     The grid is generated per block of ``block_buckets`` buckets after a
     shuffle of the (few) block rows, so a long series is generated by many
-    tasks. ``_pos`` is the bucket's 0-based index in its symbol's grid.
+    tasks. ``_pos`` is the bucket's 0-based index in its key's grid.
     """
-    span = bars.groupBy("symbol").agg(F.min("bar_end").alias("_lo"), F.max("bar_end").alias("_hi"))
+    span = bars.groupBy(key).agg(F.min(label).alias("_lo"), F.max(label).alias("_hi"))
     block = width_s * block_buckets
-    blocks = (
-        span.withColumn("_b", F.explode(F.sequence(F.lit(0).cast("long"), ((F.col("_hi") - F.col("_lo")) / F.lit(block)).cast("long"))))
-        .repartition("symbol", "_b")
-    )
+    n_blocks = ((F.col("_hi") - F.col("_lo")) / F.lit(block)).cast("long")
+    blocks = span.withColumn("_b", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks))).repartition(key, "_b")
     start = F.col("_lo") + F.col("_b") * F.lit(block)
     stop = F.least(F.col("_hi"), start + F.lit(block - width_s))
     return (
-        blocks.select("symbol", "_lo", F.explode(F.sequence(start, stop, F.lit(width_s).cast("long"))).alias("bar_end"))
-        .withColumn(POS, ((F.col("bar_end") - F.col("_lo")) / F.lit(width_s)).cast("long"))
+        blocks.select(key, "_lo", F.explode(F.sequence(start, stop, F.lit(width_s).cast("long"))).alias(label))
+        .withColumn(POS, ((F.col(label) - F.col("_lo")) / F.lit(width_s)).cast("long"))
         .drop("_lo")
     )
 

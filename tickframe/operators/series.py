@@ -30,10 +30,6 @@ CHUNK = "_chunk"
 OWN = "_own"
 
 
-def _cols(keys: Sequence[str]) -> list[Column]:
-    return [F.col(k) for k in keys]
-
-
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, pos_col: str = POS) -> DataFrame:
     """Add a 0-based row position per key, in ``order``.
 
@@ -203,3 +199,13 @@ def over_chunks(df: DataFrame, keys: Sequence[str], build, behind: int = 0, ahea
     d = halo_chunks(df, pos_col, chunk_rows, behind, ahead)
     d = build(d, chunk_window(keys, pos_col))
     return d.filter(F.col(OWN)).drop(CHUNK, OWN)
+
+
+def carry_first_after(df: DataFrame, keys: Sequence[str], cols: Sequence[str], pos_col: str = POS,
+                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Replace each column by its first non-null value at or after the row (backward fill)."""
+    d = _neighbours(df, keys, pos_col, cols, chunk_rows, False, True)
+    for c in cols:
+        d = d.withColumn(c, F.col(f"_next_{c}")["v"])
+    drop = [x for x in d.columns if x.startswith(("_next_", "_cout_"))]
+    return d.drop(*drop, CHUNK)
