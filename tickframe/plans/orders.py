@@ -192,9 +192,7 @@ def realized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrealized_of(led: Ledger, snapshots: DataFrame) -> DataFrame:
     """Open lots after each fill marked at the latest mid at or before the fill."""
     mids = fills_with_mid(led.fills, snapshots).select("strategy", "symbol", "seq", "mid")
-    r = led.realized.join(mids, on=["strategy", "symbol", "seq"], how="left")
-    return r.select("strategy", "symbol", "seq", "mid",
-                    L.yen(L.unrealized_raw(F.col("cash_raw"), F.col("net"), F.col("mid"), F.col("realized_raw"))).alias("unrealized"))
+    return L.open_lot_value(led.base, mids).select("strategy", "symbol", "seq", "mid", L.yen(F.col("unrealized_raw")).alias("unrealized"))
 
 
 def unrealized_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
