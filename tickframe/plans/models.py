@@ -9,6 +9,7 @@ model and replay the strategy's rule over every bar.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from tickframe.plans.bars import _minute_bars, five_minute_bars
 from tickframe.plans.features import STRATEGY_FEATURES, STRATEGY_LABEL, strategy_rows
 from tickframe.plans.market import DECISION_CYCLE_S, tradable_windows
 from tickframe.plans.orders import _open_orders, flatten_intents_of, order_state
-from tickframe.session import checkpoint_root, materialize, scratch_path
+from tickframe.session import checkpoint_root, materialize, path_exists
 from tickframe.sources.tables import read_table
 
 MODEL_VERSION = "m1001"
@@ -83,9 +84,10 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol", "test_rows", "hits", (F.col("hits") / F.col("test_rows")).alias("accuracy"))
 
 
-def model_dir(spark: SparkSession, version: str = MODEL_VERSION) -> str:
-    """Registry folder of a model version under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/models/{version}"
+def model_dir(spark: SparkSession, data_dir: str, version: str = MODEL_VERSION) -> str:
+    """Registry folder of a model version trained on one input folder, under the shared checkpoint folder."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark).rstrip('/')}/models/{version}-{tag}"
 
 
 def generate_model(spark: SparkSession, rows: DataFrame, features: list[str], label: str, version: str,
@@ -122,13 +124,13 @@ def strategy_model_generate(spark: SparkSession, data_dir: str, out_dir: str | N
     """The five-minute strategy's model job: train, evaluate, save model, spec and splits."""
     rows = strategy_rows(five_minute_bars(spark, data_dir), STRATEGY_FEATURES, STRATEGY_LABEL)
     return generate_model(spark, rows, STRATEGY_FEATURES, STRATEGY_LABEL, MODEL_VERSION,
-                          out_dir or model_dir(spark), classify=False)
+                          out_dir or model_dir(spark, data_dir), classify=False)
 
 
 def saved_model(spark: SparkSession, data_dir: str, path: str | None = None):
     """The saved strategy model, generated first when the registry has none."""
-    path = path or model_dir(spark)
-    if not os.path.exists(os.path.join(path.replace("file:", ""), "model")):
+    path = path or model_dir(spark, data_dir)
+    if not path_exists(spark, f"{path}/model"):
         strategy_model_generate(spark, data_dir, path)
     return MM.load_model(path)
 

@@ -53,7 +53,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
     if sc.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="tickframe-ckpt-")
+        # Local mode only: a stable folder on this machine, so saved models are found again.
+        local = os.path.join(tempfile.gettempdir(), "tickframe-checkpoints")
+        os.makedirs(local, exist_ok=True)
         sc.setCheckpointDir(local)
         return sc.getCheckpointDir() or local
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running multi-stage jobs")
@@ -81,3 +83,23 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
 def table_path(data_dir: str, name: str) -> str:
     """Path of one input table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster's file system (local, HDFS or object store)."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the entries directly under a folder (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(st.getPath().toString()) for st in fs.listStatus(p))
