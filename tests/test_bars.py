@@ -1,4 +1,4 @@
-"""Bar jobs against reference SQL on the stored tables, plus hand-worked cases."""
+"""Bar jobs against DuckDB SQL on the stored tables, plus hand-worked cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Feature catalogue: reference SQL, hand-worked ramp values, chunking invariance."""
+"""Feature catalogue: DuckDB SQL, hand-worked ramp values, chunking invariance."""
 
 from __future__ import annotations
 

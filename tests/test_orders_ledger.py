@@ -1,4 +1,4 @@
-"""Order lifecycle and FIFO ledger: reference SQL on stored tables and hand-worked cases."""
+"""Order lifecycle and FIFO ledger: DuckDB SQL on stored tables and hand-worked cases."""
 
 from __future__ import annotations
 

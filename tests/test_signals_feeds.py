@@ -1,4 +1,4 @@
-"""Signals, feed decoding, pages and archives: reference SQL and hand-worked cases."""
+"""Signals, feed decoding, pages and archives: DuckDB SQL and hand-worked cases."""
 
 from __future__ import annotations
 

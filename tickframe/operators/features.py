@@ -22,6 +22,7 @@ from tickframe.functions import time_slot
 from tickframe.operators import indicators, series
 from tickframe.operators.bars import direction
 from tickframe.operators.series import CHUNK, POS
+from tickframe.session import materialize
 
 BEHIND = 78  # ichimoku span 2 (52 rows, lagged 26) plus one row for its first difference
 AHEAD = 26  # ichimoku late span
@@ -186,6 +187,10 @@ def build_features(bars: DataFrame, columns: Sequence[str], width_s: int = 300,
     unknown = wanted - set(ALL_FEATURES) - {"first_up", "up"}
     if unknown:
         raise ValueError(f"unknown features: {sorted(unknown)}")
+    rec = sorted(wanted & RECURSIVE)
+    if rec:
+        # The bars feed both the window pass and the recurrence pass: compute them once.
+        bars = materialize(bars, "feature-input")
     out = bars.select("*", *_row_features(wanted - {"up"}))
     if "time" in wanted:
         cycle = SLOT_CYCLES[width_s]
@@ -196,7 +201,6 @@ def build_features(bars: DataFrame, columns: Sequence[str], width_s: int = 300,
         ahead = AHEAD if "late_span" in wanted else 1
         out = series.over_chunks(out, ["symbol"], lambda d, w: _window_pass(d, w, windowed), behind=behind,
                                  ahead=ahead, chunk_rows=chunk_rows)
-    rec = sorted(wanted & RECURSIVE)
     if rec:
         out = out.join(indicators.recurrences(bars, rec, chunk_rows), on=["symbol", POS], how="left")
     return out

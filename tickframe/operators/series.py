@@ -99,7 +99,8 @@ def _carry_table(d: DataFrame, keys: list[str], pos_col: str, cols: Sequence[str
         ]
     summary = d.groupBy(*keys, CHUNK).agg(*aggs)
     w_before = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    w_after = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(1, Window.unboundedFollowing)
+    # A frame that grows from the far end: "first after" as "last before" in reverse order (linear, not quadratic).
+    w_after = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
     out = [*(F.col(k) for k in keys), F.col(CHUNK)]
     for c in cols:
         last_here = F.when(F.col(f"_lp_{c}").isNotNull(), F.struct(F.col(f"_lp_{c}").alias("p"), F.col(f"_lv_{c}").alias("v")))
@@ -107,7 +108,7 @@ def _carry_table(d: DataFrame, keys: list[str], pos_col: str, cols: Sequence[str
         if forward:
             out.append(F.last(last_here, ignorenulls=True).over(w_before).alias(f"_cin_{c}"))
         if backward:
-            out.append(F.first(first_here, ignorenulls=True).over(w_after).alias(f"_cout_{c}"))
+            out.append(F.last(first_here, ignorenulls=True).over(w_after).alias(f"_cout_{c}"))
     return summary.select(*out)
 
 
@@ -119,13 +120,13 @@ def _neighbours(df: DataFrame, keys: Sequence[str], pos_col: str, cols: Sequence
     carry = _carry_table(d, keys, pos_col, cols, forward, backward)
     d = d.join(carry, on=[*keys, CHUNK], how="left")
     w_upto = Window.partitionBy(*keys, CHUNK).orderBy(pos_col).rowsBetween(Window.unboundedPreceding, 0)
-    w_from = Window.partitionBy(*keys, CHUNK).orderBy(pos_col).rowsBetween(0, Window.unboundedFollowing)
+    w_from = Window.partitionBy(*keys, CHUNK).orderBy(F.col(pos_col).desc()).rowsBetween(Window.unboundedPreceding, 0)
     for c in cols:
         here = F.when(F.col(c).isNotNull(), F.struct(F.col(pos_col).alias("p"), F.col(c).alias("v")))
         if forward:
             d = d.withColumn(f"_prev_{c}", F.coalesce(F.last(here, ignorenulls=True).over(w_upto), F.col(f"_cin_{c}")))
         if backward:
-            d = d.withColumn(f"_next_{c}", F.coalesce(F.first(here, ignorenulls=True).over(w_from), F.col(f"_cout_{c}")))
+            d = d.withColumn(f"_next_{c}", F.coalesce(F.last(here, ignorenulls=True).over(w_from), F.col(f"_cout_{c}")))
     return d
 
 
