@@ -90,10 +90,14 @@ def grid_fit(train: DataFrame, features: list[str], label: str, classify: bool =
         evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
     pipe = _pipeline(features, est)
     if over_fit:
-        model = pipe.fit(data, {est.maxDepth: OVERFIT_DEPTH, est.stepSize: OVERFIT_RATE})
+        model = pipe.fit(_sized(data), {est.maxDepth: OVERFIT_DEPTH, est.stepSize: OVERFIT_RATE})
         return FitResult(model, OVERFIT_DEPTH, OVERFIT_RATE, None)
-    folded = with_folds(data, FOLDS, "label" if classify else None).cache()
     grid = ParamGridBuilder().addGrid(est.maxDepth, list(depths)).addGrid(est.stepSize, list(rates)).build()
+    if len(grid) == 1:
+        # One candidate: cross-validation cannot change the choice, so fit it directly.
+        model = pipe.fit(_sized(data), grid[0])
+        return FitResult(model, grid[0][est.maxDepth], grid[0][est.stepSize], None)
+    folded = _sized(with_folds(data, FOLDS, "label" if classify else None)).cache()
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=FOLDS,
                         parallelism=parallelism, seed=seed)
     cv_model = cv.fit(folded)
@@ -103,6 +107,19 @@ def grid_fit(train: DataFrame, features: list[str], label: str, classify: bool =
     return FitResult(cv_model.bestModel, depth, rate, cv_model.avgMetrics[best])
 
 
+ROWS_PER_PARTITION = 50_000
+
+
+def _sized(data: DataFrame) -> DataFrame:
+    """Training rows spread over one partition per ``ROWS_PER_PARTITION`` rows.
+
+    Boosted trees run one job per tree level, so small training sets train
+    fastest in few partitions, and large ones still spread over the cluster.
+    """
+    n = data.count()
+    return data.repartition(max(1, -(-n // ROWS_PER_PARTITION)))
+
+
 def _label(label: str, classify: bool):
     if classify:
         return F.when(F.col(label) > 0, 1.0).when(F.col(label) < 0, 0.0)
