@@ -22,7 +22,6 @@ from tickframe.functions import time_slot
 from tickframe.operators import indicators, series
 from tickframe.operators.bars import direction
 from tickframe.operators.series import CHUNK, POS
-from tickframe.session import materialize
 
 BEHIND = 78  # ichimoku span 2 (52 rows, lagged 26) plus one row for its first difference
 AHEAD = 26  # ichimoku late span
@@ -188,22 +187,24 @@ def build_features(bars: DataFrame, columns: Sequence[str], width_s: int = 300,
     if unknown:
         raise ValueError(f"unknown features: {sorted(unknown)}")
     rec = sorted(wanted & RECURSIVE)
-    if rec:
-        # The bars feed both the window pass and the recurrence pass: compute them once.
-        bars = materialize(bars, "feature-input")
     out = bars.select("*", *_row_features(wanted - {"up"}))
     if "time" in wanted:
         cycle = SLOT_CYCLES[width_s]
         out = out.withColumn("time", time_slot(F.col("last_ts"), width_s, cycle))
     windowed = wanted & (set(LAG_RATIOS) | set(SIGN_SUMS) | set(BOLLINGER) | set(ICHIMOKU) | set(TARGETS))
+    if not windowed and not rec:
+        return out
+    behind = (BEHIND if wanted & set(ICHIMOKU) else LAGS) if windowed else 0
+    if rec:
+        behind = max(behind, min(indicators.HALO, chunk_rows))
+    ahead = AHEAD if "late_span" in wanted else (1 if windowed else 0)
+    d = series.halo_chunks(out, POS, chunk_rows, behind=behind, ahead=ahead)
     if windowed:
-        behind = BEHIND if wanted & set(ICHIMOKU) else LAGS
-        ahead = AHEAD if "late_span" in wanted else 1
-        out = series.over_chunks(out, ["symbol"], lambda d, w: _window_pass(d, w, windowed), behind=behind,
-                                 ahead=ahead, chunk_rows=chunk_rows)
+        d = _window_pass(d, series.chunk_window(["symbol"]), windowed)
     if rec:
-        out = out.join(indicators.recurrences(bars, rec, chunk_rows), on=["symbol", POS], how="left")
-    return out
+        # Recurrences run on the same (symbol, chunk) groups: no extra shuffle or join.
+        return indicators.append_recurrences(d, rec)
+    return d.filter(F.col(series.OWN)).drop(CHUNK, series.OWN)
 
 
 def select_features(bars: DataFrame, columns: Sequence[str], width_s: int = 300) -> DataFrame:

@@ -91,9 +91,13 @@ def true_range(h: np.ndarray, l: np.ndarray, prev_c: np.ndarray) -> np.ndarray:
     return tr
 
 
-def compute(pdf: pd.DataFrame, wanted: list[str]) -> pd.DataFrame:
-    """Recurrences over one chunk (sorted by position); halo rows are removed at the end."""
-    pdf = pdf.sort_values(POS, kind="stable")
+def compute(pdf: pd.DataFrame, wanted: list[str], keep_all: bool = False) -> pd.DataFrame:
+    """Recurrences over one chunk (sorted by position); halo rows are removed at the end.
+
+    With ``keep_all`` every input column is returned beside the recurrences
+    (without the chunk bookkeeping columns); otherwise only symbol and position.
+    """
+    pdf = pdf.sort_values(POS, kind="stable").reset_index(drop=True)
     start = int(pdf[POS].iloc[0]) if len(pdf) else 0
     o = pdf["open"].to_numpy(dtype=float)
     h = pdf["high"].to_numpy(dtype=float)
@@ -124,8 +128,13 @@ def compute(pdf: pd.DataFrame, wanted: list[str]) -> pd.DataFrame:
             rsi = np.where(ag + al == 0, 0.0, 100.0 * ag / (ag + al))
         rsi[np.isnan(ag) | np.isnan(al)] = np.nan
         res["rsi"] = _warm(rsi, start, RSI_N)
-    out = pd.DataFrame(res)
-    return out[pdf[OWN].to_numpy()]
+    own = pdf[OWN].to_numpy()
+    if keep_all:
+        full = pdf.drop(columns=[CHUNK, OWN])
+        for w in wanted:
+            full[w] = res[w]
+        return full[own]
+    return pd.DataFrame(res)[own]
 
 
 def _warm(values: np.ndarray, start: int, first: int) -> np.ndarray:
@@ -136,6 +145,26 @@ def _warm(values: np.ndarray, start: int, first: int) -> np.ndarray:
     return values
 
 
+def append_recurrences(chunked: DataFrame, wanted: list[str]) -> DataFrame:
+    """Add recurrences to rows already cut into halo chunks (``_chunk``, ``_own``), keeping every column.
+
+    The pandas pass groups by (symbol, chunk), the partitioning the chunk's
+    window pass already has, so no shuffle or join is added. Halo rows are
+    dropped.
+    """
+    from pyspark.sql import types as T
+
+    wanted = [w for w in RECURRENCE_COLUMNS if w in wanted]
+    fields = [f for f in chunked.schema.fields if f.name not in (CHUNK, OWN)]
+    schema = T.StructType(fields + [T.StructField(w, T.DoubleType()) for w in wanted])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return compute(pdf, wanted, keep_all=True)
+
+    out = chunked.groupBy("symbol", CHUNK).applyInPandas(run, schema)
+    return out.select(*[f.name for f in fields], *[F.when(~F.isnan(w), F.col(w)).alias(w) for w in wanted])
+
+
 def recurrences(bars: DataFrame, wanted: list[str], chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Recursive indicators ``wanted`` for a gap-filled, numbered bar series.
 
