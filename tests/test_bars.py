@@ -20,6 +20,9 @@ CHECKED = [
     ("last_bars_per_symbol", P.LAST_BARS_PER_SYMBOL_SQL),
     ("trade_page_before", P.TRADE_PAGE_BEFORE_SQL),
     ("latest_period_bars", P.LATEST_PERIOD_BARS_SQL),
+    ("bar_cascade", P.BAR_CASCADE_SQL),
+    ("time_slot_features", P.TIME_SLOT_FEATURES_SQL),
+    ("infer_bar_period", P.INFER_BAR_PERIOD_SQL),
 ]
 
 

@@ -312,3 +312,87 @@ l AS (SELECT *, strftime(make_timestamp((bar_end - 60 + 32400) * 1000000), '%Y-%
 SELECT symbol, bar_end, period_label, open, high, low, close, volume
 FROM l WHERE period_label = (SELECT max(period_label) FROM l l2 WHERE l2.symbol = l.symbol)
 """
+
+
+def _tier_sql(source: str, width: int, out: str) -> str:
+    """DuckDB CTEs for one gap-filled tier of ``width`` seconds resampled from the CTE ``source``."""
+    w = width
+    cols = ["open", "high", "low", "close"]
+    nb = ",\n    ".join(
+        f"last_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) OVER wp AS p_{c}, last_value({c} IGNORE NULLS) OVER wp AS v_{c}, "
+        f"first_value(CASE WHEN {c} IS NOT NULL THEN pos END IGNORE NULLS) OVER wn AS n_{c}, first_value({c} IGNORE NULLS) OVER wn AS u_{c}"
+        for c in cols)
+    filled = ",\n    ".join(
+        f"CASE WHEN {c} IS NOT NULL THEN {c} WHEN p_{c} IS NOT NULL AND n_{c} IS NOT NULL THEN v_{c} + (u_{c} - v_{c}) * (pos - p_{c}) / (n_{c} - p_{c}) "
+        f"WHEN p_{c} IS NOT NULL THEN v_{c} ELSE u_{c} END AS {c}" for c in cols)
+    return f"""
+{out}_r AS (
+  SELECT symbol, ((bar_end + {w - 1}) // {w}) * {w} AS bar_end, max(bar_end) AS last_ts,
+         arg_min(open, bar_end) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+         arg_max(close, bar_end) FILTER (WHERE close IS NOT NULL) AS close, sum(volume) AS volume,
+         CAST(arg_min(child_up, bar_end) AS INTEGER) AS first_up
+  FROM {source} GROUP BY 1, 2
+),
+{out}_g AS (
+  SELECT grid.symbol, grid.bar_end, row_number() OVER (PARTITION BY grid.symbol ORDER BY grid.bar_end) - 1 AS pos,
+         r.last_ts, r.open, r.high, r.low, r.close, coalesce(r.volume, 0.0) AS volume, r.first_up,
+         CAST(CASE WHEN r.open <= r.close THEN 1 ELSE -1 END AS INTEGER) AS up, r.last_ts IS NULL AS is_gap
+  FROM (SELECT symbol, unnest(range(min(bar_end), max(bar_end) + {w}, {w})) AS bar_end FROM {out}_r GROUP BY symbol) grid
+  LEFT JOIN {out}_r r USING (symbol, bar_end)
+),
+{out}_n AS (
+  SELECT *, {nb}
+  FROM {out}_g
+  WINDOW wp AS (PARTITION BY symbol ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         wn AS (PARTITION BY symbol ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+),
+{out} AS (
+  SELECT {w} AS width, symbol, bar_end, last_ts, {filled}, volume, first_up, up, is_gap, up AS child_up
+  FROM {out}_n
+)"""
+
+
+# The three bar tiers in DuckDB, each resampled from the rows with children of the gap-filled tier below.
+CASCADE_CTE_SQL = (
+    MINUTE_BARS_CTE_SQL + r""",
+m1 AS (SELECT *, CASE WHEN open <= close THEN 1 ELSE -1 END AS child_up FROM minute_bars),"""
+    + _tier_sql("m1", 300, "t300") + ","
+    + "\nt300c AS (SELECT * FROM t300 WHERE last_ts IS NOT NULL)," + _tier_sql("t300c", 3600, "t3600") + ","
+    + "\nt3600c AS (SELECT * FROM t3600 WHERE last_ts IS NOT NULL)," + _tier_sql("t3600c", 86400, "t86400")
+    + r""",
+tiers AS (
+  SELECT * FROM t300 UNION ALL SELECT * FROM t3600 UNION ALL SELECT * FROM t86400
+)"""
+)
+
+BAR_CASCADE_SQL = "WITH " + CASCADE_CTE_SQL + r"""
+SELECT CAST(width AS INTEGER) AS width, symbol, bar_end, last_ts, open, high, low, close, volume, first_up, up, is_gap FROM tiers
+"""
+
+TIME_SLOT_FEATURES_SQL = "WITH " + CASCADE_CTE_SQL + r"""
+SELECT CAST(60 AS INTEGER) AS width, symbol, bar_end, CAST((bar_end // 60) % 60 AS INTEGER) AS slot FROM minute_bars
+UNION ALL
+SELECT CAST(width AS INTEGER), symbol, bar_end,
+       CAST(CASE WHEN width = 300 THEN (last_ts // 300) % 12 WHEN width = 3600 THEN (last_ts // 3600) % 24 ELSE (last_ts // 86400) % 7 END AS INTEGER)
+FROM tiers
+"""
+
+INFER_BAR_PERIOD_SQL = "WITH " + MINUTE_BARS_CTE_SQL + r""",
+labels AS (
+  SELECT DISTINCT 'archive' AS source, symbol, 60 AS period, bar_end AS label FROM minute_bars
+  UNION
+  SELECT DISTINCT 'chart', symbol, period, CAST(floor(a[1] / 1000) AS BIGINT)
+  FROM (SELECT symbol, period, unnest(CAST(body AS DOUBLE[][])) AS a FROM chart_pages
+        WHERE source = 'chart' AND json_valid(body) AND json_type(body) = 'ARRAY')
+  UNION
+  SELECT DISTINCT 'vendor', symbol, period, CAST(a[1] AS BIGINT)
+  FROM (SELECT symbol, period, unnest(CAST(json_extract(body, '$.result."' || CAST(period AS VARCHAR) || '"') AS DOUBLE[][])) AS a
+        FROM chart_pages WHERE source = 'vendor' AND json_valid(body)
+          AND json_type(json_extract(body, '$.result."' || CAST(period AS VARCHAR) || '"')) = 'ARRAY')
+),
+gaps AS (SELECT source, symbol, period, label - lag(label) OVER (PARTITION BY source, symbol, period ORDER BY label) AS gap FROM labels),
+counts AS (SELECT source, symbol, period, gap, count(*) AS n FROM gaps WHERE gap IS NOT NULL GROUP BY ALL),
+modes AS (SELECT source, symbol, period, arg_max(gap, struct_pack(n := n, neg := -gap)) AS inferred_period FROM counts GROUP BY ALL)
+SELECT s.source, s.symbol, CAST(s.period AS INTEGER) AS period, m.inferred_period
+FROM (SELECT DISTINCT source, symbol, period FROM labels) s LEFT JOIN modes m USING (source, symbol, period)
+"""
