@@ -443,3 +443,31 @@ lots_after AS (
   FROM f
 )
 SELECT strategy, symbol, seq, mid, CASE WHEN mid IS NULL THEN 0.0 ELSE u / 100000000 END AS unrealized FROM lots_after"""
+
+EQUITY_CURVE_SQL = _LEDGER_PREFIX_SQL + r""",
+f AS (
+  SELECT strategy, symbol, seq, epoch_us(event_date) AS us, fill_pnl,
+         CASE WHEN side = 'BUY' THEN size_sat WHEN side = 'SELL' THEN -size_sat ELSE 0 END AS q,
+         CASE WHEN side = 'BUY' THEN -size_sat * price WHEN side = 'SELL' THEN size_sat * price ELSE 0 END AS c
+  FROM rp
+),
+span AS (SELECT strategy, min((us + 3599999999) // 3600000000) * 3600 AS lo, max((us + 3599999999) // 3600000000) * 3600 AS hi FROM f GROUP BY 1),
+g AS (
+  SELECT t.strategy, s.symbol, t.tick
+  FROM (SELECT strategy, unnest(range(lo, hi + 3600, 3600)) AS tick FROM span) t
+  JOIN (SELECT DISTINCT strategy, symbol FROM f) s USING (strategy)
+),
+st AS (
+  SELECT g.*,
+    (SELECT sum(fill_pnl) FROM f WHERE f.strategy = g.strategy AND f.symbol = g.symbol AND f.us <= g.tick * 1000000) AS r,
+    (SELECT sum(q) FROM f WHERE f.strategy = g.strategy AND f.symbol = g.symbol AND f.us <= g.tick * 1000000) AS n,
+    (SELECT sum(c) FROM f WHERE f.strategy = g.strategy AND f.symbol = g.symbol AND f.us <= g.tick * 1000000) AS c,
+    (SELECT arg_max(CAST(trunc(b.mid_price) AS BIGINT), struct_pack(r := b.received_at, q := b.seq)) FROM board_snapshots b
+      WHERE b.symbol = g.symbol AND epoch_us(b.received_at) <= g.tick * 1000000) AS mid
+  FROM g
+)
+SELECT strategy, make_timestamptz(tick * 1000000) AS tick,
+  CAST(trunc(sum(coalesce(r, 0) + CASE WHEN mid IS NULL OR coalesce(n, 0) = 0 THEN 0
+                   ELSE (coalesce(c, 0) + n * mid) / 100000000 - coalesce(r, 0) END)) AS BIGINT) AS equity
+FROM st GROUP BY strategy, tick
+"""
