@@ -17,7 +17,7 @@ from tickframe.plans import orders as P
 CHECKED = [
     "own_child_orders", "own_fills", "parent_child_links", "order_fill_progress", "open_child_orders",
     "open_parent_orders", "expired_orders", "order_exposure", "fill_mid_asof", "fifo_lot_matches",
-    "position_after_fill", "open_lots", "realized_pnl", "unrealized_pnl", "equity_curve",
+    "position_after_fill", "open_lots", "realized_pnl", "unrealized_pnl", "equity_curve", "flatten_intents",
 ]
 
 

@@ -81,3 +81,11 @@ def test_folds_are_time_contiguous_and_stratified(spark):
     assert [plain[i] for i in range(50)] == sorted(plain[i] for i in range(50))
     strat = MM.with_folds(rows, 5, "label").groupBy("fold", "label").count().collect()
     assert all(r["count"] == 5 for r in strat)
+
+
+def test_split_and_baseline_accuracy_match_sql(spark, sf001):
+    from conftest import assert_matches_sql, duck
+    from tickframe.plans import models as PM
+    con = duck(sf001)
+    assert_matches_sql(PM.tail_train_test_split(spark, sf001), con, PM.TAIL_TRAIN_TEST_SPLIT_SQL)
+    assert_matches_sql(PM.holdout_accuracy(spark, sf001), con, PM.HOLDOUT_ACCURACY_SQL)

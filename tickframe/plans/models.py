@@ -245,3 +245,32 @@ def band_quote_decision(spark: SparkSession, data_dir: str, strategy: str | None
         "strategy", "symbol", F.lit(None).cast("long").alias("bar_end"), "action", "child_order_acceptance_id",
         F.lit(None).cast("long").alias("price"), F.round(F.col("size") * 100_000_000).cast("long").alias("size_sat"))
     return quotes.unionByName(flat)
+
+
+# The strategy's complete feature rows in DuckDB: every listed feature is present exactly from grid row 26
+# (the first short MACD value of the close/open series) on bars with a first child and a next bar.
+_STRATEGY_ROWS_CTE_SQL = r"""
+srows AS (
+  SELECT symbol, bar_end, up, n_open, n_close FROM ichi3
+  WHERE pos >= 26 AND first_up IS NOT NULL AND n_pos IS NOT NULL AND open <> 0 AND close <> 0
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_end DESC) AS rk FROM srows)"""
+
+
+def _models_prefix_sql() -> str:
+    from tickframe.plans.bars import GAP_FILLED_CTE_SQL, MINUTE_BARS_CTE_SQL, RESAMPLE_CTE_SQL
+    from tickframe.plans.features import WINDOW_FEATURES_CTE_SQL
+    return ("WITH " + MINUTE_BARS_CTE_SQL + "," + RESAMPLE_CTE_SQL + "," + GAP_FILLED_CTE_SQL + ","
+            + WINDOW_FEATURES_CTE_SQL + "," + _STRATEGY_ROWS_CTE_SQL)
+
+
+TAIL_TRAIN_TEST_SPLIT_SQL = _models_prefix_sql() + r"""
+SELECT symbol, bar_end, CASE WHEN rk <= 1000 THEN 'test' ELSE 'train' END AS split FROM ranked WHERE rk <= 5000
+"""
+
+HOLDOUT_ACCURACY_SQL = _models_prefix_sql() + r"""
+SELECT symbol, count(*) AS test_rows,
+       CAST(sum(CASE WHEN up = CASE WHEN n_open <= n_close THEN 1 ELSE -1 END THEN 1 ELSE 0 END) AS BIGINT) AS hits,
+       sum(CASE WHEN up = CASE WHEN n_open <= n_close THEN 1 ELSE -1 END THEN 1 ELSE 0 END) / count(*) AS accuracy
+FROM ranked WHERE rk <= 1000 GROUP BY symbol
+"""

@@ -471,3 +471,15 @@ SELECT strategy, make_timestamptz(tick * 1000000) AS tick,
                    ELSE (coalesce(c, 0) + n * mid) / 100000000 - coalesce(r, 0) END)) AS BIGINT) AS equity
 FROM st GROUP BY strategy, tick
 """
+
+# The ledger job returns the equity rows it writes.
+STRATEGY_LEDGER_JOB_SQL = EQUITY_CURVE_SQL
+
+FLATTEN_INTENTS_SQL = _ORDERS_PREFIX_SQL + r""",
+net AS (SELECT strategy, symbol, sum(CASE WHEN side = 'BUY' THEN size_sat WHEN side = 'SELL' THEN -size_sat ELSE 0 END) AS n FROM fills GROUP BY ALL)
+SELECT strategy, symbol, 'CANCEL' AS action, child_order_acceptance_id, CAST(NULL AS DOUBLE) AS size FROM open_orders
+UNION ALL
+SELECT strategy, symbol, CASE WHEN n > 0 THEN 'SELL' ELSE 'BUY' END, CAST(NULL AS VARCHAR),
+       CAST(round_even(abs(n) / 100000000, 3) AS DOUBLE)
+FROM net WHERE round_even(abs(n) / 100000000, 3) > 0
+"""
