@@ -15,7 +15,8 @@ from tickframe.plans import signals as P
 from tickframe.sources import feed as FD
 
 SIGNALS = ["threshold_reversal_orders", "ensemble_vote_rebalance", "band_quote_orders", "running_quote_rate", "cloud_signal_orders"]
-FEEDS = ["feed_trades_decode", "feed_child_events_decode", "feed_parent_events_decode", "feed_quarantine", "trade_tape_archive", "bar_archive_monthly_write",
+FEEDS = ["feed_trades_decode", "feed_child_events_decode", "feed_parent_events_decode", "feed_quarantine",
+         "feed_book_snapshots_decode", "trade_tape_archive", "bar_archive_monthly_write",
          "chart_page_bars", "vendor_page_bars"]
 
 
