@@ -102,14 +102,15 @@ def references(docs: DataFrame, least_share: float = 0.01) -> np.ndarray:
     return np.hstack([x / x.sum(axis=1, keepdims=True) for x in (n[:, :CLASSES], n[:, CLASSES:])]) if len(n) else n
 
 
-def quality(docs: DataFrame, most_chars: float = 0.17, most_words: float = 0.6, least_words: int = 20) -> DataFrame:
+def quality(docs: DataFrame, most_chars: float = 0.27, most_words: float = 0.2, least_words: int = 20) -> DataFrame:
     """Judge every document by its counts and by its distance from the nearest language.
 
     ``docs`` needs doc_id, text and lang; other columns are left out. Returns
     doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (too short, or too much of it repeated), kept, char_distance
     and word_distance. Texts under ``least_words`` words are too short to
-    compare; those under five times as many are compared by characters only.
+    compare. As short texts differ from any reference by chance, the limit of
+    the word distance rises by one over the root of the number of words.
     A null text counts as empty. The nearest reference decides whatever
     language the row names, so a null or wrong one does no harm.
     """
@@ -132,10 +133,10 @@ def quality(docs: DataFrame, most_chars: float = 0.17, most_words: float = 0.6,
                     c, w = h[:CLASSES] / max(1, h[:CLASSES].sum()), h[CLASSES:] / n
                     by_chars, by_words = distance(c, known[:, :CLASSES]), distance(w, known[:, CLASSES:])
                     best = np.argmin(by_chars + by_words)
-                    chars, far = float(by_chars[best]), float(by_words[best]) if n >= 5 * least_words else 0.0
+                    chars, far = float(by_chars[best]), float(by_words[best])
                 rows.append((key, n, len(text) - sum(map(text.count, WHITE)), sum(map(text.count, SYMBOLS)),
                              repeated_lines(text), repeats, failed,
-                             not failed and chars <= most_chars and far <= most_words, chars, far))
+                             not failed and chars <= most_chars and far <= most_words + n**-0.5, chars, far))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
