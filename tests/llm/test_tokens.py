@@ -30,7 +30,7 @@ def coder():
 
 
 def encoded(coder, text):
-    return np.frombuffer(b"".join(coder.parts(text)), "<u4").tolist()
+    return np.frombuffer(b"".join(next(coder.parts([text]))), "<u4").tolist()
 
 
 @settings(max_examples=400, deadline=None)

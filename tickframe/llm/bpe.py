@@ -8,6 +8,7 @@ Short fragments repeat a lot, so each task keeps what it has encoded.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -26,7 +27,7 @@ from tickframe._shipping import ship_by_value
 #: Characters on which Python and the tokenizer's own normaliser and splitter agree; other texts go through the latter.
 UNUSUAL = re.compile("[^\t-\r\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u012f\u0131-\u024f\u2010-\u2027\u20ac]")
 #: Words remembered by a task before it starts afresh; this bounds memory, not results.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 #: Output bytes after which a batch is handed to Spark.
 BATCH_BYTES = 16 << 20
 
@@ -74,7 +75,7 @@ class BoundaryEncoder:
         for token in model["vocab"]:
             b = [byte[c] for c in token.removesuffix(suffix)]
             self.joined[b[:-1], b[1:]] = True
-        self.render, self.glue, self.words, self.pieces = render, glue, {}, {}
+        self.render, self.glue, self.known = render, glue, {}
 
     def _learn_pieces(self, pieces: list[str]) -> None:
         """Encode pre-tokens, each cut at every pair of bytes that no token contains."""
@@ -89,58 +90,83 @@ class BoundaryEncoder:
         certain: dict[int, list[int]] = {}
         for k, at in zip(owner[inside].tolist(), (cuts - starts[owner])[inside].tolist(), strict=True):
             certain.setdefault(k, [0]).append(at)
-        last, inner, render, letters, known = self.last.tokenize, self.inner.tokenize, self.render, self.letters, self.pieces
+        last, inner, render, known = self.last.tokenize, self.inner.tokenize, self.render, self.known
         for k, piece in enumerate(pieces):
-            shown = piece if piece.isascii() and piece.isprintable() else raw[k].decode("latin-1").translate(letters)
-            ids = []
-            if k in certain:
-                *ends, tail = certain[k]
-                ids = [t.id for a, b in zip(ends, certain[k][1:], strict=True) for t in inner(shown[a:b])]
-                shown = shown[tail:]
-            known[piece] = render(ids + [t.id for t in last(shown)])
+            if k not in certain and piece.isascii() and piece.isprintable():
+                known[piece] = render([t.id for t in last(piece)])
+                continue
+            shown, cuts = raw[k].decode("latin-1").translate(self.letters), certain.get(k, [0])
+            ids = [t.id for a, b in zip(cuts, cuts[1:], strict=False) for t in inner(shown[a:b])]
+            known[piece] = render(ids + [t.id for t in last(shown[cuts[-1]:])])
 
     def _learn(self, words: set[str]) -> None:
-        """Encode words that are new to this task."""
-        for known in (self.words, self.pieces):
-            if len(known) > REMEMBERED:
-                known.clear()
-        split = {w: (w,) if w.isalpha() else self.pattern.findall(w) for w in words}
-        self._learn_pieces(list({p for ps in split.values() for p in ps if p not in self.pieces}))
-        pieces, glue = self.pieces, self.glue
-        self.words |= {w: pieces[ps[0]] if len(ps) == 1 else glue([pieces[p] for p in ps]) for w, ps in split.items()}
+        """Encode words that are new to this task. A pre-token is a word of its own, so both are kept together."""
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        split = {w: self.pattern.findall(w) for w in words if not w.isalpha()}
+        fresh = {p for ps in split.values() for p in ps if p not in known}
+        fresh.update(w for w in words if w not in split)
+        self._learn_pieces(list(fresh))
+        for w, ps in split.items():
+            if len(ps) > 1:
+                known[w] = self.glue([known[p] for p in ps])
 
     def _unusual(self, section: str) -> list:
-        """Text whose characters Python may treat otherwise: the vocabulary's own normaliser and splitter prepare it."""
+        """Encode text prepared by the vocabulary's own normaliser and splitter."""
         byte = {c: b for b, c in self.letters.items()}
         split = [bytes(map(byte.get, p)).decode() for p, _ in
                  self.splitter.pre_tokenize_str(self.normalizer.normalize_str(section))]
-        self._learn_pieces(list({p for p in split if p not in self.pieces}))
-        return [self.pieces[p] for p in split]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn_pieces(list({p for p in split if p not in self.known}))
+        return [self.known[p] for p in split]
+
+    def parts(self, texts: list[str]) -> Iterator[list]:
+        """For each text, what ``render`` makes of its words, in order. Special tokens in a text count as such.
+
+        Words that are new are encoded together, for all the texts at once.
+        """
+        looked_up, new = [], set()
+        for text in texts:
+            if "<|" in text or UNUSUAL.search(text):
+                looked_up.append((text, None))
+                continue
+            words = text.lower().split()
+            found = list(map(self.known.get, words))
+            if None in found:
+                new.update([w for w, f in zip(words, found, strict=True) if f is None])
+                looked_up.append((words, found))
+            else:
+                looked_up.append((None, found))
+        if new:
+            self._learn(new)
+        for words, found in looked_up:
+            if found is None:
+                yield self._sections(words)
+            elif words is None:
+                yield found
+            else:
+                yield [self.known[w] if f is None else f for w, f in zip(words, found, strict=True)]
 
-    def parts(self, text: str) -> list:
-        """What ``render`` makes of the words of a text, in order. Special tokens in the text count as such."""
+    def _sections(self, text: str) -> list:
         out = []
-        for section in self.cut_special.split(text) if "<|" in text else (text,):
+        for section in self.cut_special.split(text):
             if section in self.special:
                 out.append(self.render([self.special[section]]))
-            elif UNUSUAL.search(section):
-                out += self._unusual(section)
             else:
-                words = section.lower().split()
-                found = list(map(self.words.get, words))
-                if None in found:
-                    self._learn({w for w, f in zip(words, found, strict=True) if f is None})
-                    found = list(map(self.words.get, words))
-                    if None in found:  # forgotten just now
-                        self._learn(set(words))
-                        found = list(map(self.words.get, words))
-                out += found
+                out += self._unusual(section)
         return out
 
 
 def ids_to_bytes(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return struct.pack("<%dI" % len(ids), *ids)
+
+
+def slices(batch: pa.RecordBatch, rows: int = 64) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of a few rows."""
+    return (batch.slice(at, rows) for at in range(0, len(batch), rows))
 
 
 def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -153,6 +179,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.set_threshold(50_000)  # ids and words form no cycles
         coder = BoundaryEncoder(tokenizer_file(path), lambda ids: (ids_to_bytes(ids), " ".join(map(tokens.get, ids))),
                                 lambda ps: (b"".join([p[0] for p in ps]), " ".join([p[1] for p in ps])))
         tokens = coder.tokens
@@ -165,9 +192,9 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
                  pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
 
         keys, packed, decoded, held = [], [], [], 0
-        for b in batches:
-            for key, text in zip(b.column("doc_id").to_pylist(), b.column("text"), strict=True):
-                parts = coder.parts(text.as_py() or "")
+        for b in (part for whole in batches for part in slices(whole)):
+            texts = [t or "" for t in b.column("text").to_pylist()]
+            for key, parts in zip(b.column("doc_id").to_pylist(), coder.parts(texts), strict=True):
                 keys.append(key)
                 packed.append(b"".join([p[0] for p in parts]))
                 decoded.append(" ".join([p[1] for p in parts]))

@@ -10,6 +10,7 @@ driver ever holds the pieces themselves.
 
 from __future__ import annotations
 
+import gc
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe._shipping import ship_by_value
-from tickframe.llm.bpe import BoundaryEncoder, ids_to_bytes, tokenizer_file
+from tickframe.llm.bpe import BoundaryEncoder, ids_to_bytes, slices, tokenizer_file
 from tickframe.session import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long"
@@ -86,12 +87,13 @@ def token_pieces(docs: DataFrame, capacity: int, end_id: int, path: str | None,
     """Tokenise each text, add ``end_id`` and cut what is longer than a sequence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gc.set_threshold(50_000)  # ids and words form no cycles
         coder, end = BoundaryEncoder(tokenizer_file(path), ids_to_bytes, b"".join), ids_to_bytes([end_id])
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for b in batches:
-            rows = []
-            for key, text in zip(b.column("doc_id").to_pylist(), b.column("text"), strict=True):
-                ids = b"".join(coder.parts(text.as_py() or "")) + end
+        for b in (part for whole in batches for part in slices(whole)):
+            rows, texts = [], [t or "" for t in b.column("text").to_pylist()]
+            for key, parts in zip(b.column("doc_id").to_pylist(), coder.parts(texts), strict=True):
+                ids = b"".join(parts) + end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     cut = ids[at:at + 4 * capacity]
                     n = len(cut) // 4
