@@ -26,9 +26,9 @@ def line_key(line: Column) -> Column:
     return F.when(ascii_only, F.lower(bare)).otherwise(F.translate(bare, UPPER, LOWER))
 
 
-def line_hash(line: Column) -> Column:
+def key_hash(key: Column) -> Column:
     """128-bit hash of a line's key."""
-    return F.unhex(F.md5(line_key(line)))
+    return F.unhex(F.md5(key))
 
 
 def lines_of(text: str) -> Column:
@@ -80,9 +80,9 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 20, least_docs: int =
     without a doc_id neither count nor lose lines. ``docs`` must not have
     columns named n_lines, n_dropped or shared_lines.
     """
-    long_lines = F.filter(lines_of("text"), lambda x: F.char_length(line_key(x)) >= least_chars)
+    long_keys = F.filter(F.transform(lines_of("text"), line_key), lambda x: F.char_length(x) >= least_chars)
     hashes = docs.where("doc_id is not null").select(
-        "doc_id", F.explode(F.array_distinct(F.transform(long_lines, line_hash))).alias("hash"))
+        "doc_id", F.explode(F.array_distinct(F.transform(long_keys, key_hash))).alias("hash"))
     bounds = docs.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)
     older = [F.when(F.col("doc_id") <= at, 1).otherwise(0) for at in sorted(set(bounds))]
     hashes = materialize(hashes.withColumn("batch", sum(older, F.lit(0))), "line-hashes")
@@ -94,7 +94,7 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 20, least_docs: int =
         F.collect_set("hash").alias("shared_lines"))
     lines = lines_of("text")
     left = F.when(F.col("shared_lines").isNull(), lines).otherwise(
-        F.filter(lines, lambda x: ~F.array_contains("shared_lines", line_hash(x))))
+        F.filter(lines, lambda x: ~F.array_contains("shared_lines", key_hash(line_key(x)))))
     return docs.join(materialize(lost, "shared-lines"), "doc_id", "left").select(
         *(F.array_join(left, "\n").alias("text") if c == "text" else F.col(c) for c in docs.columns),
         F.size(lines).cast("long").alias("n_lines"), (F.size(lines) - F.size(left)).cast("long").alias("n_dropped"))

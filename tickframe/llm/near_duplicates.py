@@ -170,12 +170,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sketches = alike.select("id", "sketch")
     hubs = shared.select(F.col("low").alias("a"), F.col("id").alias("b")).union(shared.select("high", "id"))
     stars = materialize(
-        hubs.where("a <> b").distinct()
+        hubs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         .join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
         .select("a", "b", _odd_bits("sketch_a", "sketch_b").alias("apart")).where(F.col("apart") <= most), "stars")
 
-    links = _confirmed(stars.groupBy("b").agg(F.min_by("a", "apart").alias("a")).select("a", "b"), docs, width, percent)
-    links = materialize(links, "links")
+    # The smallest partner ties a large group to few hubs; the closest one is the most likely to be confirmed.
+    best = stars.groupBy("b").agg(F.min("a").alias("least"), F.min_by("a", "apart").alias("closest"))
+    best = best.select("b", F.explode(F.array_distinct(F.array("least", "closest"))).alias("a"))
+    links = materialize(_confirmed(best.select("a", "b"), docs, width, percent), "links")
     groups = components(links)
 
     # What is left: candidates in different groups, from the stars and from buckets of four and more.
