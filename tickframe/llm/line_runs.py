@@ -90,7 +90,7 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 20, least_docs: int =
     for k in range(len(older) + 1):
         runs.add(hashes.where(F.col("batch") == k).select("hash", "doc_id"))
 
-    lost = hashes.join(runs.settled(), "hash").where("doc_id < top").groupBy("doc_id").agg(
+    lost = hashes.join(materialize(runs.settled(), "settled-lines"), "hash").where("doc_id < top").groupBy("doc_id").agg(
         F.collect_set("hash").alias("shared_lines"))
     lines = lines_of("text")
     left = F.when(F.col("shared_lines").isNull(), lines).otherwise(

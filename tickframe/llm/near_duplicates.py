@@ -158,42 +158,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     signed = materialize(signatures(docs, width), "signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
-    first = known.groupBy("print").agg(F.min("doc_id").alias("first"))
+    first = materialize(known.groupBy("print").agg(F.min("doc_id").alias("first")), "texts")
     alike = materialize(
         known.join(first, ["print"]).where("doc_id = first").dropDuplicates(["doc_id", "print"])
         .select(F.col("doc_id").alias("id"), "bands", "sketch"), "distinct-texts")
     bands = alike.select("id", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+    buckets = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     shared = materialize(bands.join(buckets.where("low < high"), "band"), "buckets")
 
     most = most_odd_bits(percent / 100)
     sketches = alike.select("id", "sketch")
-    hubs = shared.select(F.col("low").alias("a"), F.col("id").alias("b")).union(shared.select("high", "id"))
-    stars = materialize(
-        hubs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        .join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-        .select("a", "b", _odd_bits("sketch_a", "sketch_b").alias("apart")).where(F.col("apart") <= most), "stars")
-
-    # The smallest partner ties a large group to few hubs; the closest one is the most likely to be confirmed.
-    best = stars.groupBy("b").agg(F.min("a").alias("least"), F.min_by("a", "apart").alias("closest"))
-    best = best.select("b", F.explode(F.array_distinct(F.array("least", "closest"))).alias("a"))
-    links = materialize(_confirmed(best.select("a", "b"), docs, width, percent), "links")
+    hubs = shared.select(F.col("low").alias("a"), F.col("id").alias("b")).union(shared.select("id", "high")).where("a < b")
+    # The smallest partner ties a large group to few hubs; the one met in most bands is the most likely to be confirmed.
+    hubs = hubs.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("b").agg(F.min("a").alias("least"), F.max_by("a", "n").alias("closest"))
+    stars = hubs.select("b", F.explode(F.array_distinct(F.array("least", "closest"))).alias("a")).join(
+        sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").where(_odd_bits("sketch_a", "sketch_b") <= most)
+    links = materialize(_confirmed(materialize(stars.select("a", "b"), "stars"), docs, width, percent), "links")
     groups = components(links)
 
-    # What is left: candidates in different groups, from the stars and from buckets of four and more.
-    def labelled(rows: DataFrame, key: str, to: str) -> DataFrame:
-        return rows.join(groups.toDF(key, to), key, "left").withColumn(to, F.coalesce(to, key))
-
-    rest = labelled(labelled(stars, "a", "group_a"), "b", "group_b").where("group_a <> group_b")
-    members = labelled(shared.where("n > 3"), "id", "group")
+    # What is left: candidates that share a bucket but belong to different groups so far.
+    members = shared.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
     mixed = members.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h")
     members = materialize(members.join(mixed, "band", "left_semi").join(sketches, "id").select("band", "id", "group", "sketch"), "mixed")
-    others = members.toDF("band", "b", "group_b", "sketch_b")
-    within = members.toDF("band", "a", "group_a", "sketch_a").join(others, "band").where(
+    within = members.toDF("band", "a", "group_a", "sketch_a").join(members.toDF("band", "b", "group_b", "sketch_b"), "band").where(
         (F.col("group_a") < F.col("group_b")) & (_odd_bits("sketch_a", "sketch_b") <= most))
-    rest = materialize(
-        rest.select("a", "b").union(within.select("a", "b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "rest")
+    rest = materialize(within.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "rest")
     if not rest.isEmpty():
         more = materialize(_confirmed(rest, docs, width, percent), "links")
         if not more.isEmpty():
