@@ -71,7 +71,8 @@ def test_ramp_fixture(spark):
 
 
 def test_macd_seed_alignment():
-    got = I.macd_line(np.array([1.0, 2, 4, 8, 16]), 0, 2, 3, 2)
+    fast, slow = (I._average(np.array([1.0, 2, 4, 8, 16]), 0, None, 2 / (n + 1), 2, n) for n in (2, 3))
+    got = I.macd_line(fast, slow, np.arange(5), 3, 2)
     assert np.isnan(got[:3]).all()
     assert math.isclose(got[3], 7 / 6) and math.isclose(got[4], 79 / 36)
 

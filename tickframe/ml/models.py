@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators import series
 from tickframe.operators.series import POS
+from tickframe.session import materialize
 
 DEPTHS = [2, 4, 6, 8, 10, 12]
 RATES = [0.05, 0.1, 0.3]
@@ -33,20 +34,28 @@ TEST_SIZE = 1000
 OVERFIT_DEPTH, OVERFIT_RATE = 10, 0.001
 
 
-def tail_split(rows: DataFrame, data_size: int = DATA_SIZE, test_size: int = TEST_SIZE) -> DataFrame:
+def tail_split(rows: DataFrame, data_size: int = DATA_SIZE, test_size: int = TEST_SIZE, test_share: float | None = None) -> DataFrame:
     """Label each symbol's newest ``data_size`` rows: the newest ``test_size`` 'test', the rest 'train'.
 
+    With ``test_share`` that share of them, rounded up, is 'test' instead.
     Older rows are dropped. Ranks come from row positions numbered per
     symbol from per-week counts, so a long history is never one task.
     """
     numbered = series.with_position(rows, ["symbol"], ["bar_end"], F.floor(F.col("bar_end") / F.lit(7 * 86400)))
     sizes = numbered.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
     ranked = numbered.join(sizes, on="symbol").withColumn("_rank", F.col("_n") - F.col(POS))
+    tests = F.lit(test_size) if test_share is None else F.ceil(F.least("_n", F.lit(data_size)) * F.lit(test_share))
     return (ranked.filter(F.col("_rank") <= data_size)
-            .withColumn("split", F.when(F.col("_rank") <= test_size, "test").otherwise("train"))
+            .withColumn("split", F.when(F.col("_rank") <= tests, "test").otherwise("train"))
             .drop("_n", "_rank"))
 
 
+def train_test_split(rows: DataFrame) -> DataFrame:
+    """``tail_split``; where no symbol has rows beyond the test size, each symbol's newest fifth is 'test'."""
+    split = materialize(tail_split(rows))
+    return split if has_rows(split.filter(F.col("split") == "train")) else materialize(tail_split(rows, test_share=0.2))
+
+
 def with_folds(train: DataFrame, k: int = FOLDS, stratify: str | None = None) -> DataFrame:
     """Add ``fold`` (0..k-1): contiguous blocks of each symbol's rows in time order.
 
@@ -97,8 +106,14 @@ def grid_fit(train: DataFrame, features: list[str], label: str, classify: bool =
         # One candidate: cross-validation cannot change the choice, so fit it directly.
         model = pipe.fit(_sized(data), grid[0])
         return FitResult(model, grid[0][est.maxDepth], grid[0][est.stepSize], None)
-    folded = _sized(with_folds(data, FOLDS, "label" if classify else None)).cache()
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=FOLDS,
+    folded = with_folds(data, FOLDS, "label" if classify else None)
+    # Folds without rows can't be scored and don't count.
+    used = sorted(r[0] for r in folded.select("fold").distinct().collect())
+    if len(used) < 2:
+        model = pipe.fit(_sized(data), grid[0])
+        return FitResult(model, grid[0][est.maxDepth], grid[0][est.stepSize], None)
+    folded = _sized(folded.withColumn("fold", (F.array_position(F.lit(used), F.col("fold")) - 1).cast("int"))).cache()
+    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=len(used),
                         parallelism=parallelism, seed=seed)
     cv_model = cv.fit(folded)
     best = max(range(len(grid)), key=lambda i: cv_model.avgMetrics[i])

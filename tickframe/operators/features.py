@@ -196,13 +196,12 @@ def build_features(bars: DataFrame, columns: Sequence[str], width_s: int = 300,
         return out
     behind = (BEHIND if wanted & set(ICHIMOKU) else LAGS) if windowed else 0
     if rec:
-        behind = max(behind, min(indicators.HALO, chunk_rows))
+        behind, chunk_rows = max(behind, 1), max(chunk_rows, indicators.LEAST_CHUNK_ROWS)
     ahead = AHEAD if "late_span" in wanted else (1 if windowed else 0)
     d = series.halo_chunks(out, POS, chunk_rows, behind=behind, ahead=ahead)
     if windowed:
         d = _window_pass(d, series.chunk_window(["symbol"]), windowed)
     if rec:
-        # Recurrences run on the same (symbol, chunk) groups: no extra shuffle or join.
         return indicators.append_recurrences(d, rec)
     return d.filter(F.col(series.OWN)).drop(CHUNK, series.OWN)
 

@@ -33,8 +33,6 @@ from tickframe.operators.series import CHUNK, OWN, POS
 
 ship_by_value(__name__)
 
-HALO = 1024
-
 # MACD parameter sets (fast, slow, signal) of the short, medium and long lines.
 MACD_PARAMS = {"s": (6, 19, 9), "m": (12, 26, 9), "l": (19, 39, 9)}
 
@@ -46,138 +44,163 @@ RECURRENCE_COLUMNS = [
 ]
 
 
-def macd_line(x: np.ndarray, start_pos: int, fast: int, slow: int, signal: int) -> np.ndarray:
-    """MACD line of ``x`` whose first element sits at global position ``start_pos``."""
-    n = len(x)
-    out = np.full(n, np.nan)
-    seed = slow - 1
-    if n <= seed:
-        return out
-    slow_e = float(np.mean(x[0:slow]))
-    fast_e = float(np.mean(x[slow - fast:slow]))
-    a_s, a_f = 2.0 / (slow + 1), 2.0 / (fast + 1)
-    first_out = slow + signal - 2
-    vals = np.empty(n)
-    vals[:] = np.nan
-    vals[seed] = fast_e - slow_e
-    for i in range(seed + 1, n):
-        xi = x[i]
-        slow_e = (xi - slow_e) * a_s + slow_e
-        fast_e = (xi - fast_e) * a_f + fast_e
-        vals[i] = fast_e - slow_e
-    pos = start_pos + np.arange(n)
-    keep = pos >= first_out
-    out[keep] = vals[keep]
+#: Every average is settled by row 39; the first chunk must hold the rows that seed it.
+LEAST_CHUNK_ROWS = 64
+#: Gain and loss averages below this keep their proportion instead of fading to zero in a flat stretch.
+FAINT = 1e-200
+
+
+def averages_of(wanted: list[str]) -> dict[str, tuple[str, float, int, int]]:
+    """Exponential averages behind the wanted columns: input series, weight of a new value, seed row, seed length."""
+    out = {}
+    for key, (fast, slow, _) in MACD_PARAMS.items():
+        for name, source in ((f"macd_{key}", "c"), (f"macd_{key}_o", "c_o")):
+            if name in wanted:
+                out[f"{name}:slow"] = (source, 2 / (slow + 1), slow - 1, slow)
+                out[f"{name}:fast"] = (source, 2 / (fast + 1), slow - 1, fast)
+    out |= {n: (n, 1 / ATR_N, ATR_N, ATR_N) for n in ("atr", "atr_o") if n in wanted}
+    return out | ({n: (n, 1 / RSI_N, RSI_N, RSI_N) for n in ("gain", "loss")} if "rsi" in wanted else {})
+
+
+def _inputs(pdf: pd.DataFrame) -> dict[str, np.ndarray]:
+    """The averaged series of one chunk, sorted by position; the first row has no previous close."""
+    o, h, lo, c = (pdf[x].to_numpy(float) for x in ("open", "high", "low", "close"))
+    prev = np.concatenate([[np.nan], c[:-1]])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        c_o, h_o, l_o = (np.where(o != 0, x / o, np.nan) for x in (c, h, lo))
+    change = c - prev
+    return {"c": c, "c_o": c_o, "atr": _true_range(h, lo, prev), "atr_o": _true_range(h_o, l_o, np.ones(len(c))),
+            "gain": np.where(np.isnan(change), np.nan, np.maximum(change, 0)),
+            "loss": np.where(np.isnan(change), np.nan, np.maximum(-change, 0))}
+
+
+def _true_range(h: np.ndarray, lo: np.ndarray, prev: np.ndarray) -> np.ndarray:
+    return np.maximum(h - lo, np.maximum(np.abs(h - prev), np.abs(lo - prev)))
+
+
+def _average(x: np.ndarray, first: int, start: float | None, weight: float, seed_row: int, seed_rows: int) -> np.ndarray:
+    """The average on each row from index ``first`` on, from the state before it or else from its seed."""
+    out = np.full(len(x), np.nan)
+    if start is None:
+        if len(x) <= seed_row:
+            return out
+        start = out[seed_row] = float(np.mean(x[seed_row - seed_rows + 1:seed_row + 1]))
+        first = seed_row + 1
+    for i in range(first, len(x)):
+        start += (x[i] - start) * weight
+        out[i] = start
     return out
 
 
-def wilder(values: np.ndarray, start_pos: int, n: int) -> np.ndarray:
-    """Wilder average of ``values[1:]`` (``values[0]`` unused): seed at row ``n``, then ``(a*(n-1)+v)/n``."""
-    size = len(values)
-    out = np.full(size, np.nan)
-    if size <= n:
-        return out
-    a = float(np.mean(values[1:n + 1]))
-    out[n] = a
-    for i in range(n + 1, size):
-        a = (a * (n - 1) + values[i]) / n
-        out[i] = a
+def _gain_and_loss(gain: np.ndarray, loss: np.ndarray, first: int, start: tuple[float, float] | None) -> tuple[np.ndarray, np.ndarray]:
+    """Both averages behind the RSI, which depends on their proportion only."""
+    a, b = (_average(x[:RSI_N + 1], 0, None, 1 / RSI_N, RSI_N, RSI_N) if start is None else np.full(first, np.nan) for x in (gain, loss))
+    if len(gain) <= len(a):
+        return a[:len(gain)], b[:len(loss)]
+    a, b = np.concatenate([a, np.empty(len(gain) - len(a))]), np.concatenate([b, np.empty(len(loss) - len(b))])
+    first = first if start else RSI_N + 1
+    g, l = start or (a[RSI_N], b[RSI_N])
+    for i in range(first, len(gain)):
+        g, l = _kept_apart(g + (gain[i] - g) / RSI_N, l + (loss[i] - l) / RSI_N)
+        a[i], b[i] = g, l
+    return a, b
+
+
+def _kept_apart(gain: float, loss: float) -> tuple[float, float]:
+    total = gain + loss
+    return (gain / total * FAINT, loss / total * FAINT) if 0 < total < FAINT else (gain, loss)
+
+
+def _chunk_averages(pdf: pd.DataFrame, wanted: list[str], start: dict[str, float] | None) -> dict[str, np.ndarray]:
+    """All averages of one chunk. ``start`` holds their values before its own rows; the first chunk has none."""
+    x, first = _inputs(pdf), int(pdf[OWN].to_numpy().argmax())
+    out = {name: _average(x[source], first, start and start[name], *rule)
+           for name, (source, *rule) in averages_of(wanted).items() if name not in ("gain", "loss")}
+    if "rsi" in wanted:
+        out["gain"], out["loss"] = _gain_and_loss(x["gain"], x["loss"], first, start and (start["gain"], start["loss"]))
     return out
 
 
-def true_range(h: np.ndarray, l: np.ndarray, prev_c: np.ndarray) -> np.ndarray:
-    tr = np.maximum(h - l, np.maximum(np.abs(h - prev_c), np.abs(l - prev_c)))
-    tr[0] = np.nan
-    return tr
+def macd_line(fast: np.ndarray, slow: np.ndarray, pos: np.ndarray, slow_rows: int, signal: int) -> np.ndarray:
+    """Fast minus slow average, from the row on which the signal line could start."""
+    return np.where(pos >= slow_rows + signal - 2, fast - slow, np.nan)
 
 
-def compute(pdf: pd.DataFrame, wanted: list[str], keep_all: bool = False) -> pd.DataFrame:
-    """Recurrences over one chunk (sorted by position); halo rows are removed at the end.
+def chunk_starts(chunked: DataFrame, wanted: list[str]) -> DataFrame:
+    """Values of all averages before each later chunk: (symbol, ``_chunk``, starts).
 
-    With ``keep_all`` every input column is returned beside the recurrences
-    (without the chunk bookkeeping columns); otherwise only symbol and position.
+    A chunk turns the value before it into the value after it by a linear map.
+    The maps take one row a chunk, and following them gives every start.
     """
+    rules = averages_of(wanted)
+
+    def summary(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(POS, kind="stable").reset_index(drop=True)
+        last = len(pdf) - int(pdf[OWN].to_numpy()[::-1].argmax())  # rows after the chunk's own are the next one's
+        pdf, first = pdf[:last], pdf[CHUNK].iloc[0] == 0
+        ends = _chunk_averages(pdf, wanted, None if first else dict.fromkeys(rules, 0.0))
+        return pd.DataFrame({"symbol": pdf["symbol"][:1], CHUNK: pdf[CHUNK][:1], "n": [0 if first else int(pdf[OWN].sum())],
+                             "ends": [[float(ends[k][-1]) for k in rules]]})
+
+    def follow(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, rows, state = pdf.sort_values(CHUNK), [], None
+        for r in pdf.itertuples(index=False):
+            ends = np.array(r[3], float)
+            if state is not None:
+                kept = dict(zip(rules, state * [(1 - rule[1]) ** r[2] for rule in rules.values()], strict=True))
+                if "rsi" in wanted and 0 < state[-2] + state[-1] and kept["gain"] + kept["loss"] < FAINT:
+                    share = state[-2] / (state[-2] + state[-1])
+                    kept["gain"], kept["loss"] = share * FAINT, (1 - share) * FAINT
+                ends = ends + list(kept.values())
+            state = ends
+            rows.append((r[0], r[1] + 1, state.tolist()))
+        return pd.DataFrame(rows, columns=["symbol", CHUNK, "starts"])
+
+    rows = chunked.select("symbol", CHUNK, OWN, POS, "open", "high", "low", "close")
+    maps = rows.groupBy("symbol", CHUNK).applyInPandas(summary, f"symbol string, {CHUNK} long, n long, ends array<double>")
+    return maps.groupBy("symbol").applyInPandas(follow, f"symbol string, {CHUNK} long, starts array<double>")
+
+
+def compute(pdf: pd.DataFrame, wanted: list[str]) -> pd.DataFrame:
+    """Recurrences of one chunk's own rows, with every input column but the chunk bookkeeping."""
     pdf = pdf.sort_values(POS, kind="stable").reset_index(drop=True)
-    start = int(pdf[POS].iloc[0]) if len(pdf) else 0
-    o = pdf["open"].to_numpy(dtype=float)
-    h = pdf["high"].to_numpy(dtype=float)
-    lo = pdf["low"].to_numpy(dtype=float)
-    c = pdf["close"].to_numpy(dtype=float)
-    res = {"symbol": pdf["symbol"].to_numpy(), POS: pdf[POS].to_numpy()}
-    with np.errstate(divide="ignore", invalid="ignore"):
-        c_o = np.where(o != 0, c / o, np.nan)
-        h_o = np.where(o != 0, h / o, np.nan)
-        l_o = np.where(o != 0, lo / o, np.nan)
-    for key, (f, s, g) in MACD_PARAMS.items():
-        if f"macd_{key}" in wanted:
-            res[f"macd_{key}"] = macd_line(c, start, f, s, g)
-        if f"macd_{key}_o" in wanted:
-            res[f"macd_{key}_o"] = macd_line(c_o, start, f, s, g)
-    prev_c = np.concatenate([[np.nan], c[:-1]])
-    if "atr" in wanted:
-        res["atr"] = _warm(wilder(true_range(h, lo, prev_c), start, ATR_N), start, ATR_N)
-    if "atr_o" in wanted:
-        res["atr_o"] = _warm(wilder(true_range(h_o, l_o, np.ones(len(c))), start, ATR_N), start, ATR_N)
+    start = None if pdf[CHUNK].iloc[0] == 0 else dict(zip(averages_of(wanted), pdf["starts"].iloc[0], strict=True))
+    a, pos, own = _chunk_averages(pdf, wanted, start), pdf[POS].to_numpy(), pdf[OWN].to_numpy()
+    out = pdf.drop(columns=[CHUNK, OWN, "starts"])
+    for key, (_, slow, signal) in MACD_PARAMS.items():
+        for name in (f"macd_{key}", f"macd_{key}_o"):
+            if name in wanted:
+                out[name] = macd_line(a[f"{name}:fast"], a[f"{name}:slow"], pos, slow, signal)
+    for name in ("atr", "atr_o"):
+        if name in wanted:
+            out[name] = a[name]
     if "rsi" in wanted:
-        d = c - prev_c
-        gain = np.where(d > 0, d, 0.0)
-        loss = np.where(d < 0, -d, 0.0)
-        gain[0] = loss[0] = np.nan
-        ag, al = wilder(gain, start, RSI_N), wilder(loss, start, RSI_N)
+        total = a["gain"] + a["loss"]
         with np.errstate(divide="ignore", invalid="ignore"):
-            rsi = np.where(ag + al == 0, 0.0, 100.0 * ag / (ag + al))
-        rsi[np.isnan(ag) | np.isnan(al)] = np.nan
-        res["rsi"] = _warm(rsi, start, RSI_N)
-    own = pdf[OWN].to_numpy()
-    if keep_all:
-        full = pdf.drop(columns=[CHUNK, OWN])
-        for w in wanted:
-            full[w] = res[w]
-        return full[own]
-    return pd.DataFrame(res)[own]
-
-
-def _warm(values: np.ndarray, start: int, first: int) -> np.ndarray:
-    """Values at global positions before ``first`` are warm-up and stay missing."""
-    pos = start + np.arange(len(values))
-    values = values.copy()
-    values[pos < first] = np.nan
-    return values
+            out["rsi"] = np.where(total == 0, 0.0, 100 * a["gain"] / total)
+    return out[own]
 
 
 def append_recurrences(chunked: DataFrame, wanted: list[str]) -> DataFrame:
     """Add recurrences to rows already cut into halo chunks (``_chunk``, ``_own``), keeping every column.
 
-    The pandas pass groups by (symbol, chunk), the partitioning the chunk's
-    window pass already has, so no shuffle or join is added. Halo rows are
-    dropped.
+    Chunks need one halo row before their own, and at least
+    ``LEAST_CHUNK_ROWS`` rows. Each continues exactly where the one before it
+    ended. Halo rows are dropped.
     """
     from pyspark.sql import types as T
 
     wanted = [w for w in RECURRENCE_COLUMNS if w in wanted]
     fields = [f for f in chunked.schema.fields if f.name not in (CHUNK, OWN)]
     schema = T.StructType(fields + [T.StructField(w, T.DoubleType()) for w in wanted])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return compute(pdf, wanted, keep_all=True)
-
-    out = chunked.groupBy("symbol", CHUNK).applyInPandas(run, schema)
+    started = chunked.join(chunk_starts(chunked, wanted), ["symbol", CHUNK], "left")
+    out = started.groupBy("symbol", CHUNK).applyInPandas(lambda pdf: compute(pdf, wanted), schema)
     return out.select(*[f.name for f in fields], *[F.when(~F.isnan(w), F.col(w)).alias(w) for w in wanted])
 
 
 def recurrences(bars: DataFrame, wanted: list[str], chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Recursive indicators ``wanted`` for a gap-filled, numbered bar series.
-
-    Returns (symbol, ``_pos``, *wanted). Each (symbol, chunk) group holds at
-    most ``chunk_rows + HALO`` rows, so a long series is spread over tasks.
-    """
+    """Recursive indicators ``wanted`` for a gap-filled, numbered bar series: (symbol, ``_pos``, *wanted)."""
     wanted = [w for w in RECURRENCE_COLUMNS if w in wanted]
-    d = series.halo_chunks(bars.select("symbol", POS, "open", "high", "low", "close"), POS, chunk_rows, behind=min(HALO, chunk_rows))
-    schema = f"symbol string, {POS} long, " + ", ".join(f"{w} double" for w in wanted)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return compute(pdf, wanted)
-
-    out = d.groupBy("symbol", CHUNK).applyInPandas(run, schema)
-    # pandas NaN marks warm-up rows; expose them as null.
-    return out.select("symbol", POS, *[F.when(~F.isnan(w), F.col(w)).alias(w) for w in wanted])
+    prices = bars.select("symbol", POS, "open", "high", "low", "close")
+    d = series.halo_chunks(prices, POS, max(chunk_rows, LEAST_CHUNK_ROWS), behind=1)
+    return append_recurrences(d, wanted).select("symbol", POS, *wanted)

@@ -165,9 +165,9 @@ def profit_regions(log: DataFrame) -> DataFrame:
     d = series.running_sum(d, ["strategy"], ["_start"])
 
     def crossing(t1, v1, t2, v2):
-        a1, a2 = F.abs(v1).cast("decimal(20,0)"), F.abs(v2).cast("decimal(20,0)")
-        frac = ((t2 - t1).cast("decimal(20,0)") * a1 / (a1 + a2))
-        return t1 + F.floor(frac).cast("long")
+        a1, a2 = F.abs(v1).cast("decimal(19,0)"), F.abs(v2).cast("decimal(19,0)")
+        scaled, total = (t2 - t1).cast("decimal(18,0)") * a1, a1 + a2
+        return t1 + ((scaled - scaled % total) / total).cast("long")
 
     start_us = F.when(psg == -F.col("_sg"), crossing(F.col("_pu"), F.col("_pv"), F.col("_us"), F.col("income"))).otherwise(F.col("_us"))
     end_us = F.when(nsg == -F.col("_sg"), crossing(F.col("_us"), F.col("income"), F.col("_nu"), F.col("_nv"))).otherwise(F.col("_us"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tickframe.ml import models as MM
 from tickframe.operators import features as FT
 from tickframe.operators import signals as S
 from tickframe.operators.bars import GAP_FILLED_COLUMNS, gap_filled
+from tickframe.operators.series import with_position
 from tickframe.plans.bars import _minute_bars, five_minute_bars
 from tickframe.plans.features import STRATEGY_FEATURES, STRATEGY_LABEL, strategy_rows
 from tickframe.plans.market import DECISION_CYCLE_S, tradable_windows
@@ -27,7 +29,6 @@ from tickframe.session import checkpoint_root, materialize, path_exists
 from tickframe.sources.tables import read_table
 
 MODEL_VERSION = "m1001"
-NO_CHANGE = 1.0  # next close over this close when nothing is known: the price stays
 
 
 def strategy_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,32 +42,31 @@ def tail_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategy_split(spark, data_dir).select("symbol", "bar_end", "split")
 
 
-def _fit_and_predict(split: DataFrame, features: list[str], label: str, classify: bool) -> DataFrame:
-    """Grid-fit on the train rows and predict the test rows.
+def _fit_and_predict(split: DataFrame, features: list[str], label: str, classify: bool, **search) -> DataFrame:
+    """Fit on the train rows and predict the test rows.
 
-    Without any train rows no model can be fitted; test rows then get the
-    no-information forecast (no change for ratios, up for directions).
+    Train rows that all have one label predict that label. Without train rows
+    there is no model, and no row.
     """
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
-    if MM.has_rows(train):
-        fit = MM.grid_fit(train, features, label, classify=classify)
-        return MM.predict(fit.model, test, classify)
-    fallback = F.lit(1).cast("int") if classify else F.lit(NO_CHANGE)
-    return test.withColumn("prediction", fallback)
+    labels = [r[0] for r in train.select(label).distinct().limit(2).collect()]
+    if len(labels) < 2:
+        return test.withColumn("prediction", F.lit(labels[0])) if labels else test.limit(0).withColumn("prediction", F.col(label))
+    return MM.predict(MM.grid_fit(train, features, label, classify=classify, **search).model, test, classify)
 
 
 def fit_return_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree regression of the next close ratio, grid-searched, predicting the test rows."""
-    pred = _fit_and_predict(strategy_split(spark, data_dir), STRATEGY_FEATURES, STRATEGY_LABEL, classify=False)
+    rows = strategy_rows(five_minute_bars(spark, data_dir), STRATEGY_FEATURES, STRATEGY_LABEL)
+    pred = _fit_and_predict(MM.train_test_split(rows), STRATEGY_FEATURES, STRATEGY_LABEL, classify=False)
     return pred.select("symbol", "bar_end", F.col(STRATEGY_LABEL).alias("label"), F.col("prediction").cast("double").alias("prediction"))
 
 
 def fit_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree classification of next-bar direction, grid-searched, predicting the test rows."""
     rows = strategy_rows(five_minute_bars(spark, data_dir), STRATEGY_FEATURES, "target_up")
-    split = materialize(MM.tail_split(rows))
-    pred = _fit_and_predict(split, STRATEGY_FEATURES, "target_up", classify=True)
+    pred = _fit_and_predict(MM.train_test_split(rows), STRATEGY_FEATURES, "target_up", classify=True)
     return pred.select("symbol", "bar_end", F.col("target_up").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
 
 
@@ -85,9 +85,14 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_dir(spark: SparkSession, data_dir: str, version: str = MODEL_VERSION) -> str:
-    """Registry folder of a model version trained on one input folder, under the shared checkpoint folder."""
+    """Registry folder of a model version trained on one input folder.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, not in the
+    session's own part of it, so later sessions find the model.
+    """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/models/{version}-{tag}"
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/models/{version}-{tag}"
 
 
 def generate_model(spark: SparkSession, rows: DataFrame, features: list[str], label: str, version: str,
@@ -100,7 +105,7 @@ def generate_model(spark: SparkSession, rows: DataFrame, features: list[str], la
     splits go to ``out_dir/splits`` partitioned by split, with the test rows
     also exported as 'backtest'.
     """
-    split = materialize(MM.tail_split(rows))
+    split = MM.train_test_split(rows)
     created = MM.now_utc()
     pred = _fit_and_predict(split, features, label, classify)
     if classify:
@@ -185,31 +190,43 @@ def hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(gap_filled(five.filter(F.col("last_ts").isNotNull()), 3600))
 
 
+def decided(spark: SparkSession, data_dir: str, version: str, table: DataFrame, features: list[str], label: str, **search) -> DataFrame:
+    """A saved classifier's decisions on the rows after those it learnt from: symbol, bar_end, prediction.
+
+    Without a saved model of that version one is fitted on the older rows and
+    saved; its spec says up to which bar of each symbol it has learnt.
+    """
+    path, rows = model_dir(spark, data_dir, version), table.dropna(subset=features)
+    if not path_exists(spark, f"{path}/model"):
+        split = MM.train_test_split(table.dropna(subset=[*features, label]))
+        train = split.filter(F.col("split") == "train")
+        if train.select(label).distinct().limit(2).count() < 2:
+            return _fit_and_predict(split, features, label, True).select("symbol", "bar_end", F.col("prediction").cast("int").alias("prediction"))
+        fit = MM.grid_fit(train, features, label, classify=True, **search)
+        train.groupBy("symbol").agg(F.max("bar_end").alias("learnt")).write.mode("overwrite").parquet(f"{path}/learnt")
+        MM.save_model(fit.model, path, {"version": version, "created_at": MM.now_utc().isoformat(), "data_columns": features, "target_column": label})
+    model, _ = MM.load_model(path)
+    learnt = spark.read.parquet(f"{path}/learnt")
+    fresh = rows.join(learnt, "symbol", "left").filter(F.col("learnt").isNull() | (F.col("bar_end") > F.col("learnt")))
+    return MM.predict(model, fresh, classify=True).select("symbol", "bar_end", "prediction")
+
+
 def ensemble_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly: five direction models vote; the vote sets a target position and rebalancing orders.
+    """Hourly: five saved direction models vote; the vote sets a target position and rebalancing orders.
 
-    Each model is a boosted-tree classifier of ``target_up`` on its own
-    feature list, trained (depth and rate searched) on the symbol's recent
-    hourly history; its +-1 votes on every hour are summed into a target of
-    1 to 3 units and the orders that reach it.
+    Each model classifies ``target_up`` from its own features. The +-1 votes
+    on every hour after the models' training rows are summed into a target of
+    1 to 3 units, with the orders that reach it. Hours on which a model can't
+    vote leave the position as it is.
     """
-    bars = hourly_bars(spark, data_dir)
-    all_feats = sorted({f for fs in ENSEMBLE_FEATURES for f in fs})
-    table = materialize(FT.build_features(bars, [*all_feats, "target_up"], 3600))
-    votes = table.select("symbol", "bar_end", "_pos")
-    for i, feats in enumerate(ENSEMBLE_FEATURES):
-        train = table.dropna(subset=[*feats, "target_up"])
-        if MM.has_rows(train):
-            fit = MM.grid_fit(train, feats, "target_up", classify=True)
-            p = MM.predict(fit.model, table.dropna(subset=feats), classify=True)
-            vote = p.select("symbol", "bar_end", F.col("prediction").alias(f"_v{i}"))
-        else:
-            vote = table.select("symbol", "bar_end", F.lit(None).cast("int").alias(f"_v{i}"))
-        votes = votes.join(vote, on=["symbol", "bar_end"], how="left")
-    votes = materialize(votes)
-    cols = [F.col(f"_v{i}") for i in range(len(ENSEMBLE_FEATURES))]
-    summed = votes.withColumn("_sum", sum(cols[1:], cols[0]))
-    return S.ensemble_rebalance(summed, [lambda w: F.col("_sum")]).select(
+    features = sorted({f for fs in ENSEMBLE_FEATURES for f in fs})
+    table = materialize(FT.build_features(hourly_bars(spark, data_dir), [*features, "target_up"], 3600))
+    votes = [decided(spark, data_dir, f"m2101_{i}", table, fs, "target_up", depths=[4], rates=[0.1]).withColumnRenamed("prediction", f"v{i}")
+             for i, fs in enumerate(ENSEMBLE_FEATURES, 1)]
+    voted = reduce(lambda a, b: a.join(b, ["symbol", "bar_end"]), votes)
+    summed = voted.select("symbol", "bar_end", sum(F.col(f"v{i}") for i in range(1, len(votes) + 1)).alias("votes"))
+    numbered = with_position(materialize(summed), ["symbol"], ["bar_end"], F.floor(F.col("bar_end") / F.lit(7 * 86400)))
+    return S.ensemble_rebalance(numbered, [lambda w: F.col("votes")]).select(
         "symbol", "bar_end", "vote_sum", "target_sat", "side", "size_sat")
 
 
@@ -219,21 +236,16 @@ BAND_FEATURES = ["macd_s_o", "rsi", "atr_o", "time", "c_o", "o_1_c", "h_o", "l_o
 def band_quote_decision(spark: SparkSession, data_dir: str, strategy: str | None = None) -> DataFrame:
     """Every five minutes a classifier predicts a band touch; quote both sides; flatten near the cycle end.
 
-    The classifier (fixed deep, slow-learning trees) is fitted on the recent
-    five-minute history and scores every bar; predicted touches become a
-    bid and an ask around the close. The flatten step cancels the strategy's
-    open orders and closes its position from the recorded order events.
+    The saved classifier (fixed deep, slow-learning trees) scores every bar
+    after its training rows; predicted touches become a bid and an ask around
+    the close. The flatten step cancels the strategy's open orders and closes
+    its position from the recorded order events.
     """
     bars = five_minute_bars(spark, data_dir)
     table = materialize(FT.build_features(bars, [*BAND_FEATURES, "target_over"], 300))
-    labelled = table.withColumn("_touch", F.when(F.col("target_over"), 1).when(~F.col("target_over"), -1))
-    train = labelled.dropna(subset=[*BAND_FEATURES, "_touch"])
-    if MM.has_rows(train):
-        fit = MM.grid_fit(train, BAND_FEATURES, "_touch", classify=True, over_fit=True)
-        pred = MM.predict(fit.model, table.dropna(subset=BAND_FEATURES), classify=True)
-        pred = pred.withColumn("_touch_pred", F.col("prediction") > 0)
-    else:
-        pred = table.withColumn("_touch_pred", F.lit(False))
+    table = table.withColumn("_touch", F.when(F.col("target_over"), 1).when(~F.col("target_over"), -1))
+    touch = decided(spark, data_dir, "m3001", table, BAND_FEATURES, "_touch", over_fit=True)
+    pred = table.join(touch, ["symbol", "bar_end"]).withColumn("_touch_pred", F.col("prediction") > 0)
     quotes = S.band_quotes(pred, "_touch_pred").select(
         F.lit(strategy).cast("string").alias("strategy"), "symbol", "bar_end", F.col("side").alias("action"),
         F.lit(None).cast("string").alias("child_order_acceptance_id"), "price", "size_sat")

@@ -283,7 +283,7 @@ def strategy_ledger_job(spark: SparkSession, data_dir: str, out_root: str | None
     O.open_parent_orders(st.parent_events, st.submissions).write.mode("overwrite").parquet(f"{root}/open_parent_orders")
     eq = equity_of(led, snaps)
     (eq.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("strategy").parquet(f"{root}/equity"))
-    return spark.read.parquet(f"{root}/equity").select("strategy", "tick", "equity")
+    return spark.read.schema(eq.schema).parquet(f"{root}/equity").select("strategy", "tick", "equity")
 
 
 # Own orders and fills in DuckDB, stated directly from the event tables.
