@@ -20,8 +20,8 @@ from tickframe._shipping import ship_by_value
 from tickframe.llm.components import components
 from tickframe.session import materialize
 
-#: 48 bands of 7 samples each: documents of similarity 0.8 share none with a chance of 1 in 80,000.
-BANDS, BAND_ROWS = 48, 7
+#: 56 bands of 8 samples each: documents of similarity 0.8 share none with a chance of 1 in 29,000.
+BANDS, BAND_ROWS = 56, 8
 SKETCH_BITS = 512
 REMEMBERED = 500_000
 
@@ -81,11 +81,11 @@ def signer():
 
 
 def most_odd_bits(similarity: float) -> int:
-    """Differing sketch bits that pairs of this similarity stay below, with a margin of 4.5 standard deviations."""
+    """Differing sketch bits that pairs of this similarity stay below, with a margin of 4 standard deviations."""
     k = BANDS * BAND_ROWS
-    apart = k * (1 - similarity) + 4.5 * math.sqrt(k * similarity * (1 - similarity))
+    apart = k * (1 - similarity) + 4 * math.sqrt(k * similarity * (1 - similarity))
     share = (1 - math.exp(-4 * apart / SKETCH_BITS)) / 2
-    return math.ceil(SKETCH_BITS * share + 2 * math.sqrt(SKETCH_BITS * share * (1 - share)))
+    return math.ceil(SKETCH_BITS * share + math.sqrt(SKETCH_BITS * share * (1 - share)))
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
@@ -151,10 +151,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     doc_id, are linked with nothing and kept. An empty table gives an empty
     result.
 
-    Exact copies are grouped by fingerprint first. In each band every document
-    is then compared with the smallest and the largest id of its bucket only,
-    which ties large groups together in linear time; pairs within a bucket
-    follow only where its documents still belong to different groups.
+    Exact copies are grouped by fingerprint first. Every document is then
+    compared with two likely centres of its buckets, which ties large groups
+    together in linear time; pairs within a bucket follow only where its
+    documents still belong to different groups.
     """
     signed = materialize(signatures(docs, width), "signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
@@ -163,15 +163,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         known.join(first, ["print"]).where("doc_id = first").dropDuplicates(["doc_id", "print"])
         .select(F.col("doc_id").alias("id"), "bands", "sketch"), "distinct-texts")
     bands = alike.select("id", F.explode("bands").alias("band"))
-    buckets = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    shared = materialize(bands.join(buckets.where("low < high"), "band"), "buckets")
+    buckets = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(bands.join(buckets, "band"), "buckets")
 
     most = most_odd_bits(percent / 100)
     sketches = alike.select("id", "sketch")
-    hubs = shared.select(F.col("low").alias("a"), F.col("id").alias("b")).union(shared.select("id", "high")).where("a < b")
-    # The smallest partner ties a large group to few hubs; the one met in most bands is the most likely to be confirmed.
-    hubs = hubs.groupBy("a", "b").agg(F.count("*").alias("n")).groupBy("b").agg(F.min("a").alias("least"), F.max_by("a", "n").alias("closest"))
-    stars = hubs.select("b", F.explode(F.array_distinct(F.array("least", "closest"))).alias("a")).join(
+    # The document that meets most others is the likeliest centre of a group; in each bucket the others turn to it.
+    met = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    hubs = shared.join(met, "id").groupBy("band").agg(F.max_by("id", "met").alias("a"), F.max("met").alias("met"))
+    hubs = shared.join(materialize(hubs, "hubs"), "band").where("a <> id").groupBy(F.col("id").alias("b"), "a").agg(
+        F.count("*").alias("n"), F.max("met").alias("met"))
+    hubs = hubs.groupBy("b").agg(F.max_by("a", "met").alias("central"), F.max_by("a", "n").alias("closest"))
+    stars = hubs.select("b", F.explode(F.array_distinct(F.array("central", "closest"))).alias("a")).join(
         sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").where(_odd_bits("sketch_a", "sketch_b") <= most)
     links = materialize(_confirmed(materialize(stars.select("a", "b"), "stars"), docs, width, percent), "links")
     groups = components(links)
