@@ -62,6 +62,23 @@ def test_near_duplicates_of_made_up_rows(spark):
     assert near_duplicates.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_bitmaps_leave_every_link_open(spark):
+    rng, sign, rows, want = np.random.default_rng(5), near_duplicates.signer(), [], []
+    for i in range(400):  # made-up sets around the limit, from a few to thousands of shingles
+        n = int(rng.integers(1, 3000))
+        a = np.unique(rng.integers(0, 1 << 63, n, np.uint64))
+        keep = rng.random(len(a)) < rng.uniform(0.8, 1)
+        b = np.unique(np.concatenate([a[keep], rng.integers(0, 1 << 63, int(rng.integers(0, n // 10 + 1)), np.uint64)]))
+        shared = len(np.intersect1d(a, b))
+        if len(b) and 100 * shared >= 80 * (len(a) + len(b) - shared):
+            want.append(i)
+        if len(b):
+            rows.append((i, len(a), sign(a)[1].tolist(), len(b), sign(b)[1].tolist()))
+    table = spark.createDataFrame(rows, "i int, size_a long, sketch_a array<long>, size_b long, sketch_b array<long>")
+    left = {r.i for r in table.where(near_duplicates._may_link(80)).collect()}
+    assert len(want) > 100 and left >= set(want) and len(left) < len(rows)
+
+
 def test_duplicate_groups(spark):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(folder("sf0.01") + "/documents.parquet").collect()]
     want = grouped(rows, 2)

@@ -3,12 +3,17 @@
 The MinHash samples of a document are folded into a parity bitmap, its odd
 sketch. The number of bits in which two sketches differ tells high similarities
 apart precisely, so most false candidates fall away before any text is read.
+A second bitmap holds the parities of the whole shingle set. Two sets differ in
+at least as many shingles as their bitmaps do in bits, which rules out more
+pairs near the limit, and never a link.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +27,7 @@ from tickframe.session import materialize
 
 #: 56 bands of 8 samples each: documents of similarity 0.8 share none with a chance of 1 in 29,000.
 BANDS, BAND_ROWS = 56, 8
-SKETCH_BITS = 512
+SKETCH_BITS, SET_BITS = 512, 1024
 REMEMBERED = 500_000
 
 
@@ -55,7 +60,7 @@ def shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
 
 
 def signer():
-    """A function from a shingle set to its band keys and odd sketch."""
+    """A function from a shingle set to its band keys and its bitmaps: the odd sketch, then the parities of the set."""
     rng = np.random.default_rng(7)
     k = BANDS * BAND_ROWS
     scale = (rng.integers(0, 1 << 31, (k, 1), np.uint32) << 1 | 1).astype(np.uint32)
@@ -75,7 +80,8 @@ def signer():
             key = (key ^ bands[:, r]) * np.uint64(0xC2B2AE3D27D4EB4F)
             key ^= key >> np.uint64(32)
         bits = np.bincount((mixed * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(55)).astype(np.int64), minlength=SKETCH_BITS)
-        return key.view(np.int64), np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+        whole = np.bincount((s % np.uint64(SET_BITS)).astype(np.int64), minlength=SET_BITS)
+        return key.view(np.int64), np.packbits((np.concatenate([bits, whole]) & 1).astype(np.uint8)).view(np.int64)
 
     return sign
 
@@ -89,7 +95,7 @@ def most_odd_bits(similarity: float) -> int:
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Size, fingerprint, band keys and odd sketch of every document's shingle set."""
+    """Size, fingerprint, band keys and bitmaps of every document's shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, sign = WordHashes(), signer()
@@ -127,9 +133,17 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(run, "id long, set array<long>")
 
 
-def _odd_bits(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(1, SKETCH_BITS // 64)),
-               F.bit_count(F.col(a)[0].bitwiseXOR(F.col(b)[0])))
+def _odd_bits(first: int, bits: int) -> Column:
+    """In how many of ``bits`` bits, from bit ``first`` on, sketch_a and sketch_b differ."""
+    words = range(first // 64, (first + bits) // 64)
+    return reduce(add, (F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in words))
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes and bitmaps leave it open that a and b are similar enough."""
+    sizes = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
+    apart = (100 + percent) * _odd_bits(SKETCH_BITS, SET_BITS) <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    return sizes & apart & (_odd_bits(0, SKETCH_BITS) <= most_odd_bits(percent / 100))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -161,13 +175,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     first = materialize(known.groupBy("print").agg(F.min("doc_id").alias("first")), "texts")
     alike = materialize(
         known.join(first, ["print"]).where("doc_id = first").dropDuplicates(["doc_id", "print"])
-        .select(F.col("doc_id").alias("id"), "bands", "sketch"), "distinct-texts")
+        .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands", "sketch"), "distinct-texts")
     bands = alike.select("id", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = materialize(bands.join(buckets, "band"), "buckets")
 
-    most = most_odd_bits(percent / 100)
-    sketches = alike.select("id", "sketch")
+    sketches = alike.select("id", "size", "sketch")
     # The document that meets most others is the likeliest centre of a group; in each bucket the others turn to it.
     met = shared.groupBy("id").agg(F.sum("n").alias("met"))
     hubs = shared.join(met, "id").groupBy("band").agg(F.max_by("id", "met").alias("a"), F.max("met").alias("met"))
@@ -175,16 +188,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.count("*").alias("n"), F.max("met").alias("met"))
     hubs = hubs.groupBy("b").agg(F.max_by("a", "met").alias("central"), F.max_by("a", "n").alias("closest"))
     stars = hubs.select("b", F.explode(F.array_distinct(F.array("central", "closest"))).alias("a")).join(
-        sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b").where(_odd_bits("sketch_a", "sketch_b") <= most)
+        sketches.toDF("a", "size_a", "sketch_a"), "a").join(sketches.toDF("b", "size_b", "sketch_b"), "b").where(_may_link(percent))
     links = materialize(_confirmed(materialize(stars.select("a", "b"), "stars"), docs, width, percent), "links")
     groups = components(links)
 
     # What is left: candidates that share a bucket but belong to different groups so far.
     members = shared.join(groups.toDF("id", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
     mixed = members.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h")
-    members = materialize(members.join(mixed, "band", "left_semi").join(sketches, "id").select("band", "id", "group", "sketch"), "mixed")
-    within = members.toDF("band", "a", "group_a", "sketch_a").join(members.toDF("band", "b", "group_b", "sketch_b"), "band").where(
-        (F.col("group_a") < F.col("group_b")) & (_odd_bits("sketch_a", "sketch_b") <= most))
+    members = materialize(members.join(mixed, "band", "left_semi").join(sketches, "id").select("band", "id", "group", "size", "sketch"), "mixed")
+    within = members.toDF("band", "a", "group_a", "size_a", "sketch_a").join(
+        members.toDF("band", "b", "group_b", "size_b", "sketch_b"), "band").where((F.col("group_a") < F.col("group_b")) & _may_link(percent))
     rest = materialize(within.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "rest")
     if not rest.isEmpty():
         more = materialize(_confirmed(rest, docs, width, percent), "links")
