@@ -29,6 +29,8 @@ from tickframe.session import materialize
 BANDS, BAND_ROWS = 56, 8
 SKETCH_BITS, SET_BITS = 512, 1024
 REMEMBERED = 500_000
+#: Up to this many ids (some 100 MB) are sent to every task, which picks their texts without shuffling all others.
+SENT_IDS = 4_000_000
 
 
 class WordHashes(dict):
@@ -148,7 +150,9 @@ def _may_link(percent: int) -> Column:
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
-    needed = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    needed = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "needed")
+    if needed.count() <= SENT_IDS:
+        needed = F.broadcast(needed)
     sets = materialize(shingle_sets(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), width), "sets")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
