@@ -12,6 +12,7 @@ from tickframe.plans.market import profit_regions
 from tickframe.sources.archive import write_trade_archive
 from tickframe.sources.feed import quarantine, route
 from tickframe.streaming.ledger import ledger_step
+from tickframe.streaming.sinks import feed_capture_batch
 
 
 def test_indicators_do_not_depend_on_chunks(spark):
@@ -81,3 +82,12 @@ def test_crossings_round_down(spark):
         log = spark.createDataFrame([("s", at[0], a), ("s", at[1], b)], "strategy string, ts timestamp, income long")
         first = min(profit_regions(log).collect(), key=lambda r: r.region_no)
         assert first.end_ts - at[0] == dt.timedelta(microseconds=3_600_000_001 * a // (a - b))
+
+
+def test_capture_goes_on_after_a_batch_without_trades(spark, tmp_path):
+    trade = ('{"method":"channelMessage","params":{"channel":"lightning_executions_A","message":[{"id":7,"side":"BUY","price":5.0,'
+             '"size":0.1,"exec_date":"2026-10-20T00:00:01.5Z","buy_child_order_acceptance_id":"b","sell_child_order_acceptance_id":"s"}]}}')
+    at, run = dt.datetime(2026, 10, 20), feed_capture_batch(str(tmp_path / "tables"))
+    for n, line in enumerate(['{"method":"heartbeat"}', trade, trade]):  # made-up lines; the last is delivered twice
+        run(spark.createDataFrame([(at, line)], "received_at timestamp, line string"), n)
+    assert [r.trade_id for r in spark.read.parquet(str(tmp_path / "tables/trades")).collect()] == [7]

@@ -97,6 +97,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, on the cluster's file system."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the entries directly under a folder (empty when it does not exist)."""
     fs, p = _fs_path(spark, path)
