@@ -9,6 +9,7 @@ document labels teaches the sentence scores, which then locate the offence.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -30,40 +31,51 @@ def word_parts(word: str) -> set[str]:
     return {w, *(w[i:i + n] for n in (4, 5, 6) for i in range(len(w) - n + 1))}
 
 
-def sentences(text: str) -> list[set[str]]:
-    return [set(LETTERS.findall(s.lower())) for s in SENTENCE.findall(text)]
+def bags(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all texts, the text of each sentence, and each sentence's distinct words as pairs of numbers.
+
+    A text without sentences counts as an empty one. Numbers take a tenth of the memory of the words.
+    """
+    number: dict[str, int] = {}
+    doc, sentence, word = array("i"), array("i"), array("i")
+    for d, text in enumerate(texts):
+        for s in SENTENCE.findall(text) or [""]:
+            bag = {number.setdefault(w, len(number)) for w in LETTERS.findall(s.lower())}
+            sentence.extend([len(doc)] * len(bag))
+            word.extend(bag)
+            doc.append(d)
+    return list(number), *(np.array(x, np.int64) for x in (doc, sentence, word))
 
 
 def train(texts: list[str], toxic: np.ndarray, most_features: int = 20_000, steps: int = 300) -> dict[str, float]:
     """Weights of word parts, and under the empty string the weight that every sentence has."""
-    held = [sentences(t) for t in texts]
-    seen = {True: Counter(), False: Counter()}
-    for ss, y in zip(held, toxic, strict=True):
-        seen[bool(y)].update(set().union(*ss))
+    words, doc, sentence, word = bags(texts)
+    owner, seen = np.divmod(np.unique(doc[sentence] * len(words) + word), max(1, len(words)))
+    in_toxic, in_clean = (np.bincount(seen[toxic[owner] == y], minlength=len(words)).tolist() for y in (True, False))
     n1, n0 = max(1, int(toxic.sum())), max(1, int((~toxic).sum()))
-    ones, zeros, parts = Counter(), Counter(), {w: word_parts(w) for w in seen[True]}
-    for w, ps in parts.items():
-        for p in ps:
-            ones[p] += seen[True][w]
-    for w, n in seen[False].items():
-        for p in parts.get(w) or word_parts(w):
-            if p in ones:
-                zeros[p] += n
+    ones, zeros = Counter(), Counter()
+    for w, n in zip(words, in_toxic, strict=True):
+        if n:
+            for p in word_parts(w):
+                ones[p] += n
+    for w, n in zip(words, in_clean, strict=True):
+        if n:
+            for p in word_parts(w):
+                if p in ones:
+                    zeros[p] += n
     # Parts that stand out in toxic documents: at least three of them, and five times as often as elsewhere.
     odds = {p: np.log((n / n1) / ((zeros[p] + 0.5) / n0)) for p, n in ones.items() if n >= 3}
     best = sorted((p for p, x in odds.items() if x > np.log(5)), key=lambda p: (-ones[p] * odds[p], p))[:most_features]
     index = {p: k for k, p in enumerate(best)}
 
-    words = {w: [index[p] for p in ps if p in index] for w, ps in parts.items()}
-    doc, sentence, feature, count = [], [], [], 0
-    for d, ss in enumerate(held):
-        for s in ss or [set()]:
-            fs = {f for w in s for f in words.get(w, ())}
-            doc.append(d)
-            sentence += [count] * len(fs)
-            feature += fs
-            count += 1
-    doc, sentence, feature = (np.array(x, np.int64) for x in (doc, sentence, feature))
+    held = [[index[p] for p in word_parts(w) if p in index] if n else [] for w, n in zip(words, in_toxic, strict=True)]
+    size = np.array([len(h) for h in held], np.int64)
+    start, flat = np.cumsum(size) - size, np.array([f for h in held for f in h], np.int64)
+    each = size[word]
+    within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+    pairs = np.repeat(sentence, each) * max(1, len(best)) + flat[np.repeat(start[word], each) + within]
+    sentence, feature = np.divmod(np.unique(pairs), max(1, len(best)))
+    count = len(doc)
     y, weight = toxic.astype(float), np.where(toxic, 0.5 / n1, 0.5 / n0)
     theta, bias = np.zeros(len(best)), -6.0
     size, size_bias = np.full(len(best), 1e-8), 1e-8
