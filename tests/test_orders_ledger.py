@@ -104,7 +104,7 @@ def test_order_lifecycle_cases(spark):
                                     "event_date timestamp, event_type string, parent_order_type string, reason string, "
                                     "child_order_type string, parameter_index int, child_order_acceptance_id string, side string, "
                                     "price double, size double, expire_date timestamp")
-    st = P.order_state_of(ev, parents, subs)
+    st = P.OrderState(ev, parents, subs)
     fills = sorted(r.seq for r in st.fills.collect())
     assert fills == [2, 4, 5, 12]
     prog = {r.child_order_acceptance_id: (r.executed_sat, r.remaining_sat, r.status)

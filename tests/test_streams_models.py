@@ -43,6 +43,27 @@ def test_stream_ledger_equals_batch(spark, sf001):
     assert_same_rows(spark_rows(got), spark_rows(want), abs_=1e-6)
 
 
+def test_stopped_ledger_stream_goes_on_with_new_files(spark, sf001, tmp_path):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+    from tickframe.plans import orders as O
+    folder = tmp_path / "in"
+    folder.mkdir()
+    tables = {n: pq.read_table(os.path.join(sf001, f"{n}.parquet"))
+              for n in ("child_order_events", "parent_order_events", "submissions", "board_snapshots")}
+    events = tables.pop("child_order_events")
+    for name, table in tables.items():
+        pq.write_table(table, str(folder / f"{name}.parquet"))
+    middle = int(np.median(events.column("seq").to_numpy()))
+    pq.write_table(events.filter(pc.less(events.column("seq"), middle)), str(folder / "child_order_events-1.parquet"))
+    job = str(tmp_path / "job")
+    ST.stream_ledger(spark, str(folder), job, finish=False)
+    pq.write_table(events.filter(pc.greater_equal(events.column("seq"), middle)), str(folder / "child_order_events-2.parquet"))
+    got = ST.stream_ledger(spark, str(folder), job)
+    want = O.position_after_fill(spark, sf001).join(O.realized_pnl(spark, sf001), ["strategy", "symbol", "seq"]).select(*got.columns)
+    assert_same_rows(spark_rows(got), spark_rows(want), abs_=1e-6)
+
+
 def test_tail_split(spark):
     rows = spark.createDataFrame([("A", i) for i in range(12)] + [("B", i) for i in range(3)], "symbol string, bar_end long")
     got = {(r.symbol, r.bar_end): r.split for r in MM.tail_split(rows, data_size=8, test_size=3).collect()}

@@ -7,7 +7,7 @@ bars from trades use ``bar_start`` instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import ceil_bucket, ceil_multiple, floor_bucket
@@ -219,23 +219,19 @@ def infer_period(labels: DataFrame, keys: list[str], label: str) -> DataFrame:
     return series_keys.join(modes, on=keys, how="left")
 
 
-def trailing_window(bars: DataFrame, seconds: int = 90, chunk_rows: int = series.DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Per symbol, bars within ``seconds`` of the newest bar, and ``n90`` for every bar.
+def trailing_window(bars: DataFrame, seconds: int = 90) -> DataFrame:
+    """Per symbol, the bars within ``seconds`` of the newest one, with ``n90``.
 
     ``n90`` counts the symbol's bars with ``bar_end`` in ``[bar_end - seconds,
-    bar_end]``. Labels are distinct whole seconds, so that frame never reaches
-    more than ``seconds`` rows back and a chunk halo of that length is exact.
+    bar_end]``. Only bars within twice that span of the newest can be counted.
+    Labels are distinct whole seconds, so a symbol keeps at most
+    ``2 * seconds + 1`` rows before the window, however long its series is.
     """
-    numbered = series.with_position(bars, ["symbol"], ["bar_end"], F.floor(F.col("bar_end") / F.lit(86400)))
-
-    def build(frame, _w):
-        from pyspark.sql import Window
-        rw = Window.partitionBy("symbol", series.CHUNK).orderBy("bar_end").rangeBetween(-seconds, 0)
-        return frame.withColumn("n90", F.count(F.lit(1)).over(rw))
-
-    counted = series.over_chunks(numbered, ["symbol"], build, behind=seconds, chunk_rows=chunk_rows)
     newest = bars.groupBy("symbol").agg(F.max("bar_end").alias("_newest"))
-    return counted.join(newest, on="symbol").filter(F.col("bar_end") >= F.col("_newest") - F.lit(seconds)).drop("_newest")
+    recent = bars.join(newest, on="symbol").filter(F.col("bar_end") >= F.col("_newest") - F.lit(2 * seconds))
+    w = Window.partitionBy("symbol").orderBy("bar_end").rangeBetween(-seconds, 0)
+    counted = recent.withColumn("n90", F.count(F.lit(1)).over(w))
+    return counted.filter(F.col("bar_end") >= F.col("_newest") - F.lit(seconds)).drop("_newest")
 
 
 def last_n_bars(grid_bars: DataFrame, n: int = 500) -> DataFrame:

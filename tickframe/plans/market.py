@@ -12,7 +12,7 @@ from tickframe.operators.bars import bucket_grid, time_then_id
 from tickframe.operators.series import POS
 from tickframe.plans.bars import TRADES_CTE_SQL
 from tickframe.sources.tables import read_table
-from tickframe.sources.trades import clean_trades
+from tickframe.sources.trades import typed_trades
 
 # Exchange states in which the strategies trade.
 HEALTHY_STATE = "RUNNING"
@@ -78,8 +78,9 @@ def phase_trades(trades: DataFrame, cycle_s: int = DECISION_CYCLE_S, phases: dic
 
 def decision_phase_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades in the decision phase (1-11 s) or flatten phase (290-295 s) of each 5-minute cycle."""
-    return phase_trades(clean_trades(read_table(spark, data_dir, "executions"))).select(
-        "trade_id", "symbol", "ts", "phase_name")
+    # Copies of a trade share its time, so the few trades in a phase are picked before copies are removed.
+    picked = phase_trades(typed_trades(read_table(spark, data_dir, "executions")))
+    return picked.select("trade_id", "symbol", "ts", "phase_name").dropDuplicates(["trade_id"])
 
 
 DECISION_PHASE_TRADES_SQL = "WITH " + TRADES_CTE_SQL + r""",

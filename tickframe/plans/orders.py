@@ -7,6 +7,7 @@ recorded order events, submissions and book snapshots.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,39 +23,40 @@ from tickframe.session import materialize, scratch_path
 from tickframe.sources.tables import read_table
 
 
-@dataclass
 class OrderState:
-    """Intermediate tables of the order lifecycle."""
-
-    child_events: DataFrame
-    parent_events: DataFrame
-    submissions: DataFrame
-    links: DataFrame
-    own_ids: DataFrame
-    orders: DataFrame
-    terminals: DataFrame
-    fills: DataFrame
-
-
-def order_state_of(child_events: DataFrame, parent_events: DataFrame, submissions: DataFrame) -> OrderState:
     """Own orders and fills from raw event tables and submissions.
 
-    The de-duplicated events, own orders, terminal events and own fills are
-    each read by several later steps, so each is checkpointed once; later
-    plans start from those tables instead of repeating the lineage.
+    Each table is written once, when a job first asks for it, because several
+    later steps read it; a job never writes tables that it doesn't use.
     """
-    ce = materialize(O.typed_child_events(child_events))
-    pe = materialize(O.typed_parent_events(parent_events))
-    links = O.parent_child_links(pe, submissions)
-    ids = O.own_child_ids(submissions, links)
-    orders = materialize(O.own_child_orders(ce, ids))
-    terms = materialize(O.order_terminals(ce, orders))
-    fills = materialize(O.own_fills(ce, orders, terms))
-    return OrderState(ce, pe, submissions, links, ids, orders, terms, fills)
+
+    def __init__(self, child_events: DataFrame, parent_events: DataFrame, submissions: DataFrame):
+        self._raw_child, self._raw_parent, self.submissions = child_events, parent_events, submissions
+
+    @cached_property
+    def child_events(self) -> DataFrame:
+        return materialize(O.typed_child_events(self._raw_child))
+
+    @cached_property
+    def parent_events(self) -> DataFrame:
+        return materialize(O.typed_parent_events(self._raw_parent))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        links = O.parent_child_links(self.parent_events, self.submissions)
+        return materialize(O.own_child_orders(self.child_events, O.own_child_ids(self.submissions, links)))
+
+    @cached_property
+    def terminals(self) -> DataFrame:
+        return materialize(O.order_terminals(self.child_events, self.orders))
+
+    @cached_property
+    def fills(self) -> DataFrame:
+        return materialize(O.own_fills(self.child_events, self.orders, self.terminals))
 
 
 def order_state(spark: SparkSession, data_dir: str) -> OrderState:
-    return order_state_of(
+    return OrderState(
         read_table(spark, data_dir, "child_order_events"),
         read_table(spark, data_dir, "parent_order_events"),
         read_table(spark, data_dir, "submissions"),
