@@ -156,6 +156,26 @@ def test_near_vectors_of_made_up_rows(spark):
     assert vector_index.near_vectors(table.limit(0)).count() == 0
 
 
+def test_few_and_uneven_links_are_all_found(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(12_000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+
+    def beside(a, cosine):
+        way = rng.normal(size=a.shape)
+        way -= (way * a).sum(axis=1)[:, None] * a
+        return cosine * a + (1 - cosine**2) ** 0.5 * way / np.linalg.norm(way, axis=1, keepdims=True)
+
+    pairs, hot = beside(x[:150], 0.905), beside(x[200:201].repeat(1500, 0), 0.99)
+    for rows in (np.vstack([x, pairs]), np.vstack([x, pairs, hot])):  # single links, without and with one large group
+        want = linked(list(enumerate(rows)))
+        table = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+        got = {r.vec_id: (r.n_links, r.component_id) for r in vector_index.near_vectors(table).collect()}
+        some = [i for i in want if want[i][0]]
+        assert len(some) >= 300 and np.mean([got[i] == want[i] for i in some]) > 0.99
+        assert all(got[i][0] <= want[i][0] for i in want)
+
+
 def test_linked_vectors(spark):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(folder("sf0.1") + "/embeddings.parquet").collect()]
     want = linked(rows)

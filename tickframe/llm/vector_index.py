@@ -3,9 +3,10 @@
 Each half of a vector has a codebook of its own; a pair of codes is a cell of
 the product grid. A vector is indexed in the cell nearest to it and looks for
 neighbours in the cells nearest to it, in the order of the summed distances of
-both halves. How many cells that takes is measured: a stated set of vectors is
-compared with all others, and the traversal goes as deep as the target recall
-of their neighbours needs. Every pair met in a cell is verified.
+both halves. How many cells that takes is measured on made-up neighbours that
+are only just similar enough, so it does not depend on how many real ones there
+are or how they group. Cells are joined into larger areas, so that a vector is
+sent to each area once. Every pair that meets is verified.
 """
 
 from __future__ import annotations
@@ -91,38 +92,64 @@ def nearest_cells(x: np.ndarray, books: tuple[np.ndarray, np.ndarray], depth: in
     return np.take_along_axis(codes[0] * len(books[1]) + codes[1], best, 1)
 
 
-def depth_for(units: DataFrame, queries: np.ndarray, books: tuple, similarity: float, recall: float) -> int:
-    """Cells to visit so that the queries find this share of their true neighbours among all vectors."""
-    cells = len(books[0]) * len(books[1])
-    rank = grid_distances(queries, books).argsort(axis=1, kind="stable").argsort(axis=1, kind="stable")
+def depth_for(x: np.ndarray, books: tuple[np.ndarray, np.ndarray], similarity: float, recall: float) -> int:
+    """Cells to visit so that this share of pairs at exactly the given cosine meet, from either side.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(cells, np.int64)
-        for b in batches:
-            for at in range(0, len(b), 4096):
-                x = matrix(b.column("unit").slice(at, 4096))
-                q, y = np.nonzero(queries @ x.T >= similarity)
-                seen += np.bincount(rank[q, nearest_cells(x, books, 1)[y, 0]], minlength=cells)
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], ["rank", "n"])
-
-    found = units.select("unit").mapInArrow(run, "rank long, n long").groupBy("rank").agg(F.sum("n").alias("n")).collect()
-    n = np.zeros(cells)
-    for r in found:  # at most a row for each cell of the grid
-        n[r["rank"]] = r["n"]
-    return int(np.searchsorted(np.cumsum(n), recall * n.sum()) + 1) if n.sum() else 1
+    Each vector gets four made-up neighbours: one in a random direction, one
+    for each half that differs in that half only, and one towards another vector.
+    """
+    half, noise = len(books[0][0]), np.random.default_rng(7).normal(size=x.shape)
+    first, ranks = np.arange(x.shape[1]) < half, []
+    for way in (noise, noise * first, noise * ~first, np.roll(x, 1, axis=0)):
+        way = way - (way * x).sum(axis=1)[:, None] * x
+        size = np.linalg.norm(way, axis=1)
+        some = size > 1e-9
+        a = x[some]
+        b = similarity * a + max(0, 1 - similarity**2) ** 0.5 * way[some] / size[some, None]
+        ranks.append(np.minimum(home_ranks(a, b, books), home_ranks(b, a, books)))
+    ranks = np.sort(np.concatenate(ranks))
+    return int(ranks[min(len(ranks) - 1, int(recall * len(ranks)))]) + 1 if len(ranks) else 1
+
+
+def home_ranks(x: np.ndarray, others: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How many cells are nearer to each vector than the one its partner is at home in."""
+    out, step = [], max(1, 4_000_000 // (len(books[0]) * len(books[1])))
+    for at in range(0, len(x), step):
+        far = grid_distances(x[at:at + step], books)
+        home = nearest_cells(others[at:at + step], books, 1)
+        out.append((far < np.take_along_axis(far, home, 1)).sum(axis=1))
+    return np.concatenate([np.zeros(0, np.int64), *out])
+
+
+def areas(counts: np.ndarray, size: int) -> np.ndarray:
+    """Area of each cell: runs of cells that together hold at most ``size`` vectors, or one cell with more."""
+    out, held, area = np.zeros(len(counts), np.int64), 0, 0
+    for cell, n in enumerate(counts.tolist()):
+        if held and held + n > size:
+            held, area = 0, area + 1
+        held += n
+        out[cell] = area
+    return out
 
 
 def _meet(pair: pa.Table, similarity: float) -> pa.Table:
-    """Compare the vectors at home in a cell with those that visit it: links of each visitor, and who belongs together."""
+    """Compare the vectors at home in an area with those that visit it: links of each, and who belongs together.
+
+    Two vectors that visit each other's areas meet twice; each meeting then counts for its visitor only.
+    """
     visits = pair.column("visit").to_numpy()
     ids, copies, x = pair.column("id").to_numpy(), pair.column("copies").to_numpy(), matrix(pair.column("unit"))
     v, m = np.flatnonzero(visits), np.flatnonzero(~visits)
-    links = np.zeros(len(v), np.int64)
     of_v, of_m = ids[v].copy(), ids[m].copy()
     near = x[v] @ x[m].T >= similarity
     near &= ids[v][:, None] != ids[m]
-    links = near @ copies[m]
+    some_v, some_m = near.any(axis=1), near.any(axis=0)
+    v, m, of_v, of_m, near = v[some_v], m[some_m], of_v[some_v], of_m[some_m], near[some_v][:, some_m]
+    homes, home = np.unique(pair.column("home").to_numpy()[v], return_inverse=True)
+    reach = pair.column("reach").take(pa.array(m))
+    returned = np.array([np.isin(homes, r.as_py()) for r in reach], bool).reshape(len(m), len(homes))
+    links_v = near @ copies[m]
+    links_m = copies[v] @ (near & ~returned[:, home].T)
     most = np.iinfo(np.int64).max
     while near.any():
         new_v = np.minimum(of_v, np.where(near, of_m, most).min(axis=1))
@@ -130,15 +157,14 @@ def _meet(pair: pa.Table, similarity: float) -> pa.Table:
         if (new_v == of_v).all() and (new_m == of_m).all():
             break
         of_v, of_m = new_v, new_m
-    some_v, some_m = near.any(axis=1), near.any(axis=0)
     return pa.table({
-        "id": np.concatenate([ids[v][some_v], ids[m][some_m]]),
-        "links": np.concatenate([links[some_v], np.zeros(some_m.sum(), np.int64)]).astype(np.int64),
-        "root": np.concatenate([of_v[some_v], of_m[some_m]])})
+        "id": np.concatenate([ids[v], ids[m]]),
+        "links": np.concatenate([links_v, links_m]).astype(np.int64),
+        "root": np.concatenate([of_v, of_m])})
 
 
 def near_vectors(rows: DataFrame, similarity: float = 0.9, recall: float = 0.9999, sample: int = 4096,
-                 queries: int = 512, cell_size: int = 64, block: int = 2048) -> DataFrame:
+                 cell_size: int = 64, block: int = 2048) -> DataFrame:
     """Link vectors of at least this cosine, and group what links connect.
 
     ``rows`` needs vec_id and embedding; other columns are left out. Returns
@@ -148,9 +174,9 @@ def near_vectors(rows: DataFrame, similarity: float = 0.9, recall: float = 0.999
     length than most, and rows without a vec_id, link with nothing. Repeated
     rows count once as partners. An empty table gives an empty result.
 
-    The codebooks are fitted on at most ``sample`` vectors, and ``queries`` of
-    those are compared with all others to find how deep to search; every
-    vector is indexed and searched for.
+    The codebooks and the depth of the search are fitted on at most ``sample``
+    vectors; every vector is indexed and searched for. ``recall`` is the share
+    found of pairs that are only just similar enough.
     """
     units = materialize(unit_vectors(rows), "units")
     sizes = units.where("unit is not null").groupBy(F.size("unit").alias("d")).count().orderBy(F.desc("count"), "d").first()
@@ -166,33 +192,50 @@ def near_vectors(rows: DataFrame, similarity: float = 0.9, recall: float = 0.999
     seeds = np.array([r[0] for r in distinct.orderBy(F.xxhash64("id")).limit(sample).select("unit").collect()])
     half, k = max(1, sizes["d"] // 2), max(1, min(len(seeds) // 4, round((n / cell_size) ** 0.5)))
     books = codebook(seeds[:, :half], k), codebook(seeds[:, half:], k)
-    depth = depth_for(distinct, seeds[:queries], books, similarity, recall)
+    depth = depth_for(seeds, books, similarity, recall)
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(len(books[0]) * len(books[1]), np.int64)
         for b in batches:
             for at in range(0, len(b), 2048):
-                part = b.slice(at, 2048)
-                near = nearest_cells(matrix(part.column("unit")), books, depth)
+                np.add.at(held, nearest_cells(matrix(b.column("unit").slice(at, 2048)), books, 1)[:, 0], 1)
+        at = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(held[at])], ["cell", "n"])
+
+    counts = np.zeros(len(books[0]) * len(books[1]), np.int64)
+    for r in distinct.select("unit").mapInArrow(count_homes, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        counts[r["cell"]] = r["n"]  # at most a row for each cell of the grid
+    area = areas(counts, block)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, min(2048, 1_000_000 // depth))
+        for b in batches:
+            for at in range(0, len(b), step):
+                part = b.slice(at, step)
+                near = area[nearest_cells(matrix(part.column("unit")), books, depth)]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("copies"), part.column("unit"), pa.array(list(near.astype(np.int64)), pa.list_(pa.int64()))],
-                    ["id", "copies", "unit", "cells"])
+                    [part.column("id"), part.column("copies"), part.column("unit"), pa.array(near[:, 0]),
+                     pa.array([np.unique(r) for r in near], pa.list_(pa.int64()))],
+                    ["id", "copies", "unit", "home", "reach"])
 
-    placed = distinct.mapInArrow(cells, "id long, copies long, unit array<double>, cells array<long>")
+    placed = distinct.mapInArrow(place, "id long, copies long, unit array<double>, home long, reach array<long>")
     placed = materialize(placed, "placed")
-    # Large cells are split into blocks on both sides, and every pair of blocks meets in a task of its own.
-    home = placed.select(F.col("cells")[0].alias("cell"), "id", "copies", "unit")
-    visit = placed.select(F.explode("cells").alias("cell"), "id", "copies", "unit")
-    blocks = home.groupBy("cell").agg(F.ceil(F.count("*") / block).alias("homes")).join(
-        visit.groupBy("cell").agg(F.ceil(F.count("*") / block).alias("visits")), "cell")
+    # Large areas are split into blocks on both sides, and every pair of blocks meets in a task of its own.
+    home = placed.select(F.col("home").alias("area"), "id", "copies", "unit", "home", "reach")
+    visit = placed.select(F.explode("reach").alias("area"), "id", "copies", "unit", "home", F.array().cast("array<long>").alias("reach"))
+    blocks = home.groupBy("area").agg(F.ceil(F.count("*") / block).alias("homes")).join(
+        visit.groupBy("area").agg(F.ceil(F.count("*") / (4 * block)).alias("visits")), "area")
+
+    sent = ["id", "copies", "unit", "home", "reach"]
 
     def dealt(side: DataFrame, own: str, other: str, visits: bool) -> DataFrame:
         mine = F.pmod(F.xxhash64("id"), F.col(own)).alias("mine")
-        out = side.join(blocks, "cell").select("cell", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("theirs"), "id", "copies", "unit")
+        out = side.join(F.broadcast(blocks), "area").select("area", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("theirs"), *sent)
         a, b = ("theirs", "mine") if visits else ("mine", "theirs")
-        return out.select("cell", F.col(a).alias("h"), F.col(b).alias("v"), F.lit(visits).alias("visit"), "id", "copies", "unit")
+        return out.select("area", F.col(a).alias("h"), F.col(b).alias("v"), F.lit(visits).alias("visit"), *sent)
 
     both = dealt(home, "homes", "visits", False).union(dealt(visit, "visits", "homes", True))
-    met = materialize(both.groupBy("cell", "h", "v").applyInArrow(
+    met = materialize(both.groupBy("area", "h", "v").applyInArrow(
         lambda pair: _meet(pair, similarity), "id long, links long, root long"), "met")
     groups = components(met.select("id", "root"))
     links = met.groupBy("id").agg(F.sum("links").alias("links"))
