@@ -205,6 +205,14 @@ def test_main_text_of_made_up_pages():
     assert page("<article><p>cut off &am") == "cut off &am" and page("a < b <p title='>'>c") .endswith("c")
 
 
+def test_text_after_inline_asides_is_kept():
+    page = page_text.main_text
+    assert page("<article>One <a class='share'>Share <b>it</b></a>two.<p>Three<a id=comments></a> four.</p><span class=ad>Buy <span>this</span> now</span> Five.</article>"
+                ) == "One two.\n\nThree four.\n\nFive."
+    assert page("<article><p>One <a class=share>Share<p>Two</article>") == "One\n\nTwo"
+    assert page("<article><span class=ad><div>Buy</div></span><p>One</p></article>") == "One"
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<b>", "text, ", "<", ">", "\"", "'", "<!--", "-->", "<script>", "<li>", "</article>", "<article>", "&amp;", "<br/>", "<div/>"])).map("".join))
 def test_broken_pages_do_no_harm(page):

@@ -64,7 +64,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             words = " ".join(html.unescape("".join(text)).split())
             text.clear()
             if words:
-                out.append((tuple(n for n, _ in stack), words))
+                out.append((tuple(n for n, _ in stack if n not in INLINE), words))
 
     def leave(depth: int) -> None:
         nonlocal dropped
@@ -83,9 +83,22 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         if name == "br":
             text.append(" " if not dropped else "")
-        elif name in VOID or name in INLINE and not (m["rest"] and not m["close"] and set_aside(name, m["rest"], set())):
+        elif name in VOID:
             if name == "hr":
                 flush()
+        elif name in INLINE:
+            # Only those set aside, and what they hold, are on the stack; the text around them is one block.
+            if m["close"]:
+                names = [n for n, _ in stack] if dropped else []
+                if name in names:
+                    depth = len(names) - 1 - names[::-1].index(name)
+                    dropped -= sum(d for _, d in stack[depth:])
+                    del stack[depth:]
+            elif not m["rest"].endswith("/"):
+                aside = bool(m["rest"]) and set_aside(name, m["rest"], set())
+                if aside or dropped:
+                    stack.append((name, aside))
+                    dropped += aside
         elif name in OPAQUE and not m["close"]:
             if name != "head" and not m["rest"].endswith("/"):
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(page, at)
@@ -94,12 +107,13 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             names = [n for n, _ in stack]
             if name in names:
                 leave(len(names) - 1 - names[::-1].index(name))
-        elif not m["rest"].endswith("/") or name not in INLINE:
+        else:
             flush()
-            over = ENDS.get(name, ()) or ({"p"} if name not in INLINE else ())
-            depth = len(stack)
-            while depth and stack[depth - 1][0] in over:
-                depth -= 1
+            over = ENDS.get(name, {"p"})
+            depth = k = len(stack)
+            while k and (stack[k - 1][0] in over or stack[k - 1][0] in INLINE):
+                k -= 1
+                depth = k if stack[k][0] in over else depth
             leave(depth)
             aside = set_aside(name, m["rest"], {n for n, _ in stack})
             stack.append((name, aside))
