@@ -46,6 +46,14 @@ def test_encoder_forgets_without_harm(library, monkeypatch):
         assert encoded(coder, text) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_encoder_forgets_only_between_calls(library, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 3)
+    coder = bpe.BoundaryEncoder(bpe.tokenizer_file(), bpe.ids_to_bytes, b"".join)
+    for texts in (["one two three four", "漢字 😀 five", "six seven, one"], ["😀 eight", "nine ten two", "a\xa0b", "ten eleven"]):
+        for text, parts in zip(texts, coder.parts(texts), strict=True):
+            assert np.frombuffer(b"".join(parts), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_some_pairs_are_certain_cuts(coder):
     assert not coder.joined.all() and coder.joined[ord("t"), ord("h")]
 

@@ -102,8 +102,6 @@ class BoundaryEncoder:
     def _learn(self, words: set[str]) -> None:
         """Encode words that are new to this task. A pre-token is a word of its own, so both are kept together."""
         known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
         split = {w: self.pattern.findall(w) for w in words if not w.isalpha()}
         fresh = {p for ps in split.values() for p in ps if p not in known}
         fresh.update(w for w in words if w not in split)
@@ -117,16 +115,17 @@ class BoundaryEncoder:
         byte = {c: b for b, c in self.letters.items()}
         split = [bytes(map(byte.get, p)).decode() for p, _ in
                  self.splitter.pre_tokenize_str(self.normalizer.normalize_str(section))]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         self._learn_pieces(list({p for p in split if p not in self.known}))
         return [self.known[p] for p in split]
 
     def parts(self, texts: list[str]) -> Iterator[list]:
         """For each text, what ``render`` makes of its words, in order. Special tokens in a text count as such.
 
-        Words that are new are encoded together, for all the texts at once.
+        Words that are new are encoded together, for all the texts at once. Take
+        all results of one call before the next, which may forget earlier words.
         """
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         looked_up, new = [], set()
         for text in texts:
             if "<|" in text or UNUSUAL.search(text):
