@@ -77,8 +77,11 @@ def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(parts.sum(axis=-1), 0) / 2)
 
 
-def references(docs: DataFrame, least_share: float = 0.01) -> np.ndarray:
-    """Histogram totals of each language that holds at least that share of all words, as distributions."""
+def references(docs: DataFrame, least_share: float = 0.01, least_words: int = 5000) -> tuple[np.ndarray, set[str | None]]:
+    """Histogram totals of languages as distributions, and the names of these languages.
+
+    A language needs enough words for a stable histogram, or that share of all words in a small table.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, common, total = class_table(), {w.encode(): k for k, w in enumerate(COMMON_WORDS)}, {}
@@ -96,10 +99,11 @@ def references(docs: DataFrame, least_share: float = 0.01) -> np.ndarray:
     words = F.aggregate(F.slice("n", CLASSES + 1, width - CLASSES), F.lit(0).cast("long"), lambda a, x: a + x)
     sums = sums.select("lang", "n", words.alias("words"))
     whole = sums.agg(F.sum("words")).first()[0] or 0
-    # At most 1 / least_share rows.
-    kept = sums.where((F.col("words") >= least_share * whole) & (F.col("words") > 0)).orderBy("lang").collect()
+    # A row for each language.
+    kept = sums.where((F.col("words") >= min(least_words, least_share * whole)) & (F.col("words") > 0)).orderBy("lang").collect()
     n = np.array([r["n"] for r in kept], float).reshape(-1, width)
-    return np.hstack([x / x.sum(axis=1, keepdims=True) for x in (n[:, :CLASSES], n[:, CLASSES:])]) if len(n) else n
+    shares = np.hstack([x / x.sum(axis=1, keepdims=True) for x in (n[:, :CLASSES], n[:, CLASSES:])]) if len(n) else n
+    return shares, {r["lang"] for r in kept}
 
 
 def quality(docs: DataFrame, most_chars: float = 0.27, most_words: float = 0.2, least_words: int = 20) -> DataFrame:
@@ -112,15 +116,17 @@ def quality(docs: DataFrame, most_chars: float = 0.27, most_words: float = 0.2,
     compare. As short texts differ from any reference by chance, the limit of
     the word distance rises by one over the root of the number of words.
     A null text counts as empty. The nearest reference decides whatever
-    language the row names, so a null or wrong one does no harm.
+    language the row names, so a null or wrong one does no harm. Only where a
+    row names a language with too few words to tell how it is written, the
+    counts alone decide.
     """
-    known = references(docs)
+    known, languages = references(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, common = class_table(), {w.encode(): k for k, w in enumerate(COMMON_WORDS)}
         for b in batches:
             rows = []
-            for key, text in zip(b.column("doc_id").to_pylist(), b.column("text"), strict=True):
+            for key, lang, text in zip(b.column("doc_id").to_pylist(), b.column("lang").to_pylist(), b.column("text"), strict=True):
                 text = text.as_py() or ""
                 raw = text.encode()
                 words = raw.split()
@@ -136,7 +142,8 @@ def quality(docs: DataFrame, most_chars: float = 0.27, most_words: float = 0.2,
                     chars, far = float(by_chars[best]), float(by_words[best])
                 rows.append((key, n, len(text) - sum(map(text.count, WHITE)), sum(map(text.count, SYMBOLS)),
                              repeated_lines(text), repeats, failed,
-                             not failed and chars <= most_chars and far <= most_words + n**-0.5, chars, far))
+                             not failed and (chars <= most_chars and far <= most_words + n**-0.5 or lang is not None and lang not in languages),
+                             chars, far))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
@@ -144,7 +151,8 @@ def quality(docs: DataFrame, most_chars: float = 0.27, most_words: float = 0.2,
               "base_failed boolean, kept boolean, char_distance double, word_distance double")
     names = [c.split()[0] for c in schema.split(", ")]
     kinds = [pa.int64()] * 6 + [pa.bool_()] * 2 + [pa.float64()] * 2
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, schema)
 
 
 ship_by_value(__name__)
