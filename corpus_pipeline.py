@@ -37,8 +37,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in training sequences."""
-    return packing.pack(docs)
+    """Tokenise the documents and place them, with their token ids, in training sequences."""
+    return packing.pack(docs, with_ids=True)
 
 
 def _counted(docs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from text_rows import documents, folder
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tickframe.llm import bpe, jobs, packing
 
 ODD_TEXTS = [
@@ -130,6 +131,11 @@ def test_pack_rows(spark, library):
     assert len(whole[3]) == 2 and packing.pack(documents(spark, [])).count() == 0
 
 
+def test_packed_documents_hold_their_ids(spark, library):
+    got = corpus_pipeline.pack_sequences(spark, documents(spark, [(1, "one two")]), "").collect()
+    assert bytes(got[0].ids) == np.array([*library.encode("one two", add_special_tokens=False).ids, 1], "<u4").tobytes()
+
+
 def test_packed_sequences_are_nearly_full(spark):
     got = jobs.packed_sequences(spark, folder("sf0.01")).collect()
     bins, tokens = laid_out(got, 4096), sum(r.length for r in got)
