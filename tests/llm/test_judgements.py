@@ -163,6 +163,18 @@ def test_revealing_terms(spark):
     assert disclosure.find(documents(spark, [])).count() == 0
 
 
+def test_terms_in_few_of_many_lines_are_found(spark):
+    # A made-up address with a made-up name in two fifths of its lines.
+    rows = [(i, f"{' '.join(spelled(12, i))} {'Ozwick' if i % 5 < 2 else ''} oz@made-up.example") for i in range(200)]
+    rows += [(1000 + i, " ".join(spelled(12, 1000 + i))) for i in range(3000)]
+    assert [r.term for r in disclosure.revealing_terms(documents(spark, rows)).collect()] == ["ozwick"]
+
+
+def spelled(n, seed):
+    """Made-up words of letters only."""
+    return [w.translate(str.maketrans("0123456789", "abcdefghij")) + "xx" for w in words(n, seed, 800)]
+
+
 # --- toxicity
 
 

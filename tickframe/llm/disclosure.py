@@ -108,23 +108,28 @@ def revealing_terms(docs: DataFrame, disclosure: float = 0.9, least_contexts: in
     Lines count once however often they occur. Lines that are near copies of
     each other share most of their terms, and an entity's number of contexts
     is discounted by how often its terms repeat, so copied passages do not make
-    all their words look tied to the entity. A term must stand in at least half
-    of the entity's lines.
+    all their words look tied to the entity. How many of the entity's lines lack
+    a term does not matter.
     """
     lines = materialize(_contexts(docs).dropDuplicates(["entity", "line"]), "contexts")
     together = lines.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("both"))
     spread = together.groupBy("entity").agg((F.count("*") / F.sum("both")).alias("fresh"))
     entities = lines.groupBy("entity").agg(F.count("*").alias("own")).where(F.col("own") >= least_contexts).join(
         spread, "entity").where(F.col("own") * F.col("fresh") >= 0.6 * least_contexts)
-    tied = materialize(together.join(entities, "entity").where(
-        (F.col("both") >= least_contexts) & (2 * F.col("both") >= F.col("own"))), "tied-terms")
+    total = docs.agg(F.sum(F.size(F.split("text", "\n", -1)))).first()[0]
+
+    def share(lines: str) -> Column:
+        return 1 + F.log2(F.col("both") / F.greatest(lines, "both")) / -F.log2(F.col("own") / F.lit(float((total or 0) + 1)))
+
+    # A term stands in at least as many lines as it does beside entities, which rules out most terms before all lines are read.
+    beside = lines.select("line", F.explode("terms").alias("term")).groupBy("term").agg(F.count_distinct("line").alias("beside"))
+    tied = together.where(F.col("both") >= least_contexts).join(entities, "entity").join(beside, "term")
+    tied = materialize(tied.where(share("beside") >= disclosure), "tied-terms")
     if tied.isEmpty():
         return None
     everywhere = _line_terms(docs).join(tied.select("term").distinct(), "term").groupBy("term").agg(
         F.count_distinct("line").alias("lines"))
-    total = docs.agg(F.sum(F.size(F.split("text", "\n", -1)))).first()[0]
-    share = 1 + F.log2(F.col("both") / F.greatest("lines", "both")) / -F.log2(F.col("own") / F.lit(float(total + 1)))
-    return materialize(tied.join(everywhere, "term").where(share >= disclosure).select("term").distinct(), "revealing")
+    return materialize(tied.join(everywhere, "term").where(share("lines") >= disclosure).select("term").distinct(), "revealing")
 
 
 def find(docs: DataFrame, disclosure: float = 0.9, least_contexts: int = 3) -> DataFrame:
