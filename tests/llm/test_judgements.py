@@ -234,6 +234,16 @@ def test_text_after_inline_asides_is_kept():
     assert page("<article><span class=ad><div>Buy</div></span><p>One</p></article>") == "One"
 
 
+def test_layout_names_do_not_drop_the_article():
+    page, long = page_text.main_text, "A sentence of the article, with commas, and more. " * 5
+    for name in ("content no-sidebar", "site has-banner", "sidebar-left", "widget"):
+        got = page(f"<body><div class='{name}'><nav>Home</nav><div><p>{long}</p><p>{long}</p></div><div class='site-footer'>Imprint</div></div></body>")
+        assert got == f"{long.strip()}\n\n{long.strip()}", name
+    readers = f"<div id='comments'><p>{long * 9}</p></div>"
+    assert page(f"<body><div><p>{long}</p></div>{readers}</body>") == long.strip()
+    assert page(f"<body><div hidden class=ad><p>{long}</p></div></body>") == ""
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<b>", "text, ", "<", ">", "\"", "'", "<!--", "-->", "<script>", "<li>", "</article>", "<article>", "&amp;", "<br/>", "<div/>"])).map("".join))
 def test_broken_pages_do_no_harm(page):

@@ -31,11 +31,18 @@ OPAQUE = frozenset("script style title textarea noscript template iframe svg mat
 ASIDE = frozenset("nav footer aside form dialog menu fieldset".split())
 #: Elements that a new one of the same group ends without an end tag.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-NAMED_ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|footer|sidebar|side|aside|ads?|advert\w*|adsense|banner|promo\w*|sponsor\w*|"
+ASIDE_WORDS = (
+    r"(?:nav|navbar|navigation|menu|footer|sidebar|side|aside|ads?|advert\w*|adsense|banner|promo\w*|sponsor\w*|"
     r"cookies?|consent|gdpr|notices?|notification|alert|popup|modal|overlay|newsletter|subscri\w+|signup|login|share|sharing|social|"
     r"related|recommend\w*|breadcrumbs?|comments?|commentlist|respond|replies|disqus|discussion|search\w*|widgets?|pagination|pager|"
-    r"toolbar|copyright|masthead|complementary|contentinfo|skip)(?:$|[\s_-])", re.I)
+    r"toolbar|copyright|masthead|complementary|contentinfo|skip)")
+#: Words that may stand beside those in the name of an aside, as in "site-footer"; "no-sidebar" names no sidebar.
+BESIDE = (r"(?:site|page|main|top|bottom|left|right|first|second|primary|secondary|global|list|area|wrap|wrapper|box|bar|block|inner|outer|"
+          r"container|section|links?|buttons?|btn|icons?|items?|posts?|articles?|stories|form|media|slot|unit|reader|user|cookie|\d+)")
+NAMED_ASIDE = re.compile(rf"(?:^|\s)(?:{BESIDE}[_-]+)*{ASIDE_WORDS}(?:[_-]+(?:{ASIDE_WORDS}|{BESIDE}))*(?:$|\s)", re.I)
+HIDDEN = re.compile(r"(?<![\w-])hidden\b(?!-)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+#: What readers write often outweighs the article.
+READERS = re.compile(r"comment|respond|replies|disqus|discussion", re.I)
 MARKS = frozenset(".,;:!?")
 
 
@@ -56,8 +63,26 @@ def set_aside(name: str, rest: str, inside: set[str]) -> bool:
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Path and text of each block in page order, without elements set aside."""
+    """Path and text of each block in page order, without elements set aside.
+
+    An element that holds most of the page's text is no aside, whatever its
+    name; one for readers' comments only if there is no other text.
+    """
+    spared: set[int] = set()
+    while True:
+        out, held = _blocks(page, spared)
+        rest = sum(len(t) for _, t in out)
+        most = (rest + sum(n for n, _ in held.values())) / 2
+        large = {at for at, (n, readers) in held.items() if n > most and (not readers or not rest)}
+        if not large:
+            return out
+        spared |= large
+
+
+def _blocks(page: str, spared: set[int]) -> tuple[list[tuple[tuple[str, ...], str]], dict[int, tuple[int, bool]]]:
+    """The blocks, and for each outermost element dropped for its name: where it starts, its characters and whether it is for comments."""
     out, text, stack, dropped, at = [], [], [], 0, 0  # stack: (name, whether it is set aside)
+    held, named = {}, None  # named: start of the element dropped for its name, and its depth
 
     def flush() -> None:
         if text:
@@ -73,9 +98,14 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         del stack[depth:]
 
     while True:
+        if named and len(stack) <= named[1]:
+            named = None
         m = TAG.search(page, at)
         if not dropped:
             text.append(page[at:m.start() if m else len(page)])
+        elif named and dropped == 1:
+            n, readers = held[named[0]]
+            held[named[0]] = n + len(" ".join(page[at:m.start() if m else len(page)].split())), readers
         if not m:
             break
         at, name = m.end(), (m["name"] or "").lower()
@@ -116,10 +146,16 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 depth = k if stack[k][0] in over else depth
             leave(depth)
             aside = set_aside(name, m["rest"], {n for n, _ in stack})
+            if aside and name not in ASIDE and name != "header" and not HIDDEN.search(m["rest"]):
+                if m.start() in spared:
+                    aside = False
+                elif not dropped:
+                    named = m.start(), len(stack)
+                    held[m.start()] = 0, bool(READERS.search(m["rest"]))
             stack.append((name, aside))
             dropped += aside
     flush()
-    return out
+    return out, held
 
 
 def main_text(page: str | None, share: float = 0.5) -> str:
