@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import bpe, disclosure, divergence, line_runs, near_duplicates, packing, page_text, toxicity, url_rules, vector_index
+from tickframe.llm import bpe, disclosure, divergence, line_runs, near_duplicates, packing, page_text, token_counts, toxicity, url_rules, vector_index
 from tickframe.session import table_path
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -87,3 +87,9 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a sequence of 4096 tokens."""
+    counted = token_counts.count_tokens(_table(spark, data_dir, "documents"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
