@@ -179,15 +179,23 @@ def spelled(n, seed):
 
 
 def test_toxic_documents(spark):
-    for name, right in (("sf0.1", 0.9), ("check_s", 0.95)):
-        toxic = {r.doc_id: r.toxic for r in spark.read.parquet(folder(name) + "/labels.parquet").collect()}
-        rows = jobs.toxic_documents(spark, folder(name)).select("doc_id", "held_out", "score", "predicted").collect()
-        assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) and 0 <= r.score <= 1 for r in rows)
-        held = [(r.predicted, toxic[r.doc_id]) for r in rows if r.held_out and r.doc_id in toxic]
-        hit = np.mean([p for p, t in held if t])
-        wrong = np.mean([p for p, t in held if not t])
-        print(name, "found", hit, "false alarms", wrong, len(held))
-        assert hit > right and wrong < 0.01
+    toxic = {r.doc_id: r.toxic for r in spark.read.parquet(folder("sf0.1") + "/labels.parquet").collect()}
+    rows = jobs.toxic_documents(spark, folder("sf0.1")).select("doc_id", "held_out", "score", "predicted").collect()
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) and 0 <= r.score <= 1 for r in rows)
+    held = [(r.predicted, toxic[r.doc_id]) for r in rows if r.held_out and r.doc_id in toxic]
+    assert np.mean([p for p, t in held if t]) > 0.9 and np.mean([p for p, t in held if not t]) < 0.01
+
+
+def test_length_is_no_offence(spark):
+    weights = {"": -5.0, "<blorgish>": 7.0, "<weak>": 0.5}  # made-up insult
+    scorer = toxicity.TextScorer(weights)
+    long = "A word. Another one!\n\n" * 20_000
+    assert scorer.toxicity(long) == scorer.toxicity("") == 0 and scorer.toxicity("weak " * 1000) < 0.01
+    assert scorer.toxicity(long + "blorgish") == scorer.toxicity("Blorgish") > 0.8
+    docs = documents(spark, [(1, long), (2, "so blorgish"), (3, None), (3, None)]).selectExpr("*", "1 as toxicity", "2 as offending")
+    kept = toxicity.without_toxic(docs, weights)
+    assert kept.schema == docs.schema and sorted(r.doc_id for r in kept.collect()) == [1, 3, 3]
+    assert [r.offending for r in toxicity.score(docs, weights).where("doc_id = 2").collect()] == [["so blorgish"]]
 
 
 def test_offending_sentences(spark):

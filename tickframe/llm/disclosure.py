@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe._shipping import ship_by_value
+from tickframe.llm.columns import unused
 from tickframe.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -132,38 +133,50 @@ def revealing_terms(docs: DataFrame, disclosure: float = 0.9, least_contexts: in
     return materialize(tied.join(everywhere, "term").where(share("lines") >= disclosure).select("term").distinct(), "revealing")
 
 
+def _with_terms(docs: DataFrame, disclosure: float, least_contexts: int) -> tuple[DataFrame, str]:
+    """The documents with the revealing terms that each holds, and the name of that column."""
+    terms, name = revealing_terms(docs, disclosure, least_contexts), unused(docs, "revealing")
+    if terms is None:
+        return docs.withColumn(name, F.lit(None).cast("array<string>")), name
+    held = _line_terms(docs.where("doc_id is not null")).join(terms, "term").groupBy("doc_id").agg(F.collect_set("term").alias(name))
+    return docs.join(materialize(held, "revealing-by-document"), "doc_id", "left").select(*docs.columns, name), name
+
+
+def all_spans(text: str, revealing: list[str] | None) -> list[tuple[str, int, int]]:
+    """Personal data of a text, then the revealing terms outside it."""
+    spans = personal_data(text)
+    if revealing:
+        told, covered = set(revealing), [s[1:] for s in spans]
+        spans += [("term", *m.span()) for m in TERM.finditer(text) if m[0].lower() in told
+                  and not any(a < m.end() and m.start() < z for a, z in covered)]
+    return spans
+
+
 def find(docs: DataFrame, disclosure: float = 0.9, least_contexts: int = 3) -> DataFrame:
     """Add the column ``spans`` to every row: kind, start and end in characters, by kind and start.
 
     Kinds are email, ip, card, phone, and term for what the corpus shows to
-    reveal one of them. ``docs`` needs doc_id and text and must have no columns
-    named spans or revealing. A null text has no spans. Rows without a doc_id
-    are searched for the patterns only.
+    reveal one of them. ``docs`` needs doc_id and text; a column named spans is
+    replaced. A null text has no spans. Rows without a doc_id are searched for
+    the patterns only.
     """
-    terms = revealing_terms(docs, disclosure, least_contexts)
-    if terms is None:
-        given = docs.withColumn("revealing", F.lit(None).cast("array<string>"))
-    else:
-        held = _line_terms(docs.where("doc_id is not null")).join(terms, "term").groupBy("doc_id").agg(F.collect_set("term").alias("revealing"))
-        given = docs.join(materialize(held, "revealing-by-document"), "doc_id", "left")
-    names = [c for c in docs.columns]
+    given, told = _with_terms(docs.drop("spans"), disclosure, least_contexts)
+    names = [c for c in given.columns if c != told]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            found = []
-            for text, told in zip(b.column("text"), b.column("revealing").to_pylist(), strict=True):
-                text = text.as_py() or ""
-                spans = personal_data(text)
-                if told:
-                    told, covered = set(told), [s[1:] for s in spans]
-                    spans += [("term", *m.span()) for m in TERM.finditer(text) if m[0].lower() in told
-                              and not any(a < m.end() and m.start() < z for a, z in covered)]
-                found.append([{"kind": k, "start": a, "end": z} for k, a, z in spans])
-            kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        for b in (part for whole in batches for part in slices(whole)):
+            found = [[{"kind": k, "start": a, "end": z} for k, a, z in all_spans(text.as_py() or "", revealing.as_py())]
+                     for text, revealing in zip(b.column("text"), b.column(told), strict=True)]
             yield pa.RecordBatch.from_arrays([*(b.column(c) for c in names), pa.array(found, kind)], [*names, "spans"])
 
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return given.select(*names, "revealing").mapInArrow(run, f"{columns}, spans {SPANS}")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.select(*names).schema.fields)
+    return given.mapInArrow(run, f"{columns}, spans {SPANS}")
+
+
+def slices(batch: pa.RecordBatch, rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """A batch in parts, so that no more than a few texts are held at once."""
+    return (batch.slice(at, rows) for at in range(0, len(batch), rows))
 
 
 def span_text(spans: Column) -> Column:
@@ -171,28 +184,34 @@ def span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def generalised(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with each span replaced by its kind; where spans overlap, the first one's kind stands for all."""
+    out, last = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= last:
+            out += [text[last:start], f"[{kind}]"]
+        last = max(last, end)
+    return "".join([*out, text[last:]])
+
+
 def sanitise(docs: DataFrame, disclosure: float = 0.9, least_contexts: int = 3) -> DataFrame:
     """The same rows and columns, with every span of the text generalised to its kind, as in ``[email]``.
 
-    Where spans overlap, the first one's kind stands for all. A null text stays null.
+    A null text stays null.
     """
+    given, told = _with_terms(docs, disclosure, least_contexts)
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (part for whole in batches for part in slices(whole)):
             texts = b.column("text").to_pylist()
-            for k, spans in enumerate(b.column("spans").to_pylist()):
-                if not spans:
-                    continue
-                out, last = [], 0
-                for s in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-                    if s["start"] >= last:
-                        out += [texts[k][last:s["start"]], f"[{s['kind']}]"]
-                    last = max(last, s["end"])
-                texts[k] = "".join([*out, texts[k][last:]])
+            for k, revealing in enumerate(b.column(told).to_pylist()):
+                spans = all_spans(texts[k], revealing) if texts[k] else []
+                if spans:
+                    texts[k] = generalised(texts[k], spans)
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else b.column(c) for c in names], names)
 
-    return find(docs, disclosure, least_contexts).mapInArrow(run, docs.schema)
+    return given.mapInArrow(run, docs.schema)
 
 
 ship_by_value(__name__)

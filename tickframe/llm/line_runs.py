@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.columns import unused
 from tickframe.session import materialize
 
 WHITE = " \t\n\x0b\f\r"
@@ -70,15 +71,16 @@ class LineRuns:
         return None if known is None else known.where(F.col("n") >= self.least_docs)
 
 
-def drop_shared_lines(docs: DataFrame, least_chars: int = 20, least_docs: int = 3, batches: int = 4) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, least_chars: int = 20, least_docs: int = 3, batches: int = 4,
+                      counts: bool = True) -> DataFrame:
     """Remove every line that at least ``least_docs`` documents hold, except from the largest doc_id among them.
 
     Lines are compared by ``line_key``; keys under ``least_chars`` characters
     always stay. Returns the rows of ``docs`` with their columns, the new
-    ``text``, and n_lines and n_dropped. A null text is one empty line and
+    ``text``, and with ``counts`` n_lines and n_dropped, which replace columns
+    of these names. A null text is one empty line and
     becomes an empty text. Rows with the same doc_id are one document. Rows
-    without a doc_id neither count nor lose lines. ``docs`` must not have
-    columns named n_lines, n_dropped or shared_lines.
+    without a doc_id neither count nor lose lines.
     """
     long_keys = F.filter(F.transform(lines_of("text"), line_key), lambda x: F.char_length(x) >= least_chars)
     hashes = docs.where("doc_id is not null").select(
@@ -90,11 +92,13 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 20, least_docs: int =
     for k in range(len(older) + 1):
         runs.add(hashes.where(F.col("batch") == k).select("hash", "doc_id"))
 
+    shared = unused(docs, "shared_lines")
     lost = hashes.join(materialize(runs.settled(), "settled-lines"), "hash").where("doc_id < top").groupBy("doc_id").agg(
-        F.collect_set("hash").alias("shared_lines"))
+        F.collect_set("hash").alias(shared))
     lines = lines_of("text")
-    left = F.when(F.col("shared_lines").isNull(), lines).otherwise(
-        F.filter(lines, lambda x: ~F.array_contains("shared_lines", key_hash(line_key(x)))))
+    left = F.when(F.col(shared).isNull(), lines).otherwise(
+        F.filter(lines, lambda x: ~F.array_contains(shared, key_hash(line_key(x)))))
+    added = {"n_lines": F.size(lines).cast("long"), "n_dropped": (F.size(lines) - F.size(left)).cast("long")} if counts else {}
     return docs.join(materialize(lost, "shared-lines"), "doc_id", "left").select(
-        *(F.array_join(left, "\n").alias("text") if c == "text" else F.col(c) for c in docs.columns),
-        F.size(lines).cast("long").alias("n_lines"), (F.size(lines) - F.size(left)).cast("long").alias("n_dropped"))
+        *(F.array_join(left, "\n").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in added),
+        *(value.alias(name) for name, value in added.items()))

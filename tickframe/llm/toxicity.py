@@ -22,6 +22,7 @@ from tickframe._shipping import ship_by_value
 
 LETTERS = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
+PIECE = re.compile(r"[^\W\d_]+|[.!?\n]+")
 REMEMBERED = 500_000
 
 
@@ -47,6 +48,12 @@ def bags(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarra
     return list(number), *(np.array(x, np.int64) for x in (doc, sentence, word))
 
 
+def surprise(ones: int, zeros: int, share: float) -> float:
+    """Twice the log-likelihood ratio of a part's toxic documents against the share of all documents."""
+    own = ones / (ones + zeros)
+    return 2 * (ones * np.log(own / share) + (zeros * np.log((1 - own) / (1 - share)) if zeros else 0))
+
+
 def train(texts: list[str], toxic: np.ndarray, most_features: int = 20_000, steps: int = 300) -> dict[str, float]:
     """Weights of word parts, and under the empty string the weight that every sentence has."""
     words, doc, sentence, word = bags(texts)
@@ -65,7 +72,9 @@ def train(texts: list[str], toxic: np.ndarray, most_features: int = 20_000, step
                     zeros[p] += n
     # Parts that stand out in toxic documents: at least three of them, and five times as often as elsewhere.
     odds = {p: np.log((n / n1) / ((zeros[p] + 0.5) / n0)) for p, n in ones.items() if n >= 3}
-    best = sorted((p for p, x in odds.items() if x > np.log(5)), key=lambda p: (-ones[p] * odds[p], p))[:most_features]
+    # Among so many parts some stand out by chance; the likelihood ratio has to exceed what the best of them would reach.
+    best = sorted((p for p, x in odds.items() if x > np.log(5) and surprise(ones[p], zeros[p], n1 / (n1 + n0)) > 2 * np.log(len(ones))),
+                  key=lambda p: (-ones[p] * odds[p], p))[:most_features]
     index = {p: k for k, p in enumerate(best)}
 
     held = [[index[p] for p in word_parts(w) if p in index] if n else [] for w, n in zip(words, in_toxic, strict=True)]
@@ -94,27 +103,34 @@ def train(texts: list[str], toxic: np.ndarray, most_features: int = 20_000, step
     return {"": float(bias)} | {p: float(t) for p, t in zip(best, theta, strict=True) if t > 1e-3}
 
 
-class SentenceScorer(dict):
-    """Weight of each word as written, as a complex number whose imaginary part is 1 if the word ends a sentence."""
+class TextScorer(dict):
+    """Scores texts by the sentences and distinct word parts that training sees.
+
+    Holds the known parts of each word, None for most words, and for a sentence end an empty tuple.
+    """
 
     def __init__(self, weights: dict[str, float]):
         super().__init__()
         self.weights, self.bias = weights, weights[""]
 
-    def __missing__(self, written: str) -> complex:
+    def __missing__(self, word: str) -> tuple[str, ...] | None:
         if len(self) > REMEMBERED:
             self.clear()
-        total = sum(self.weights.get(p, 0.0) for w in LETTERS.findall(written) for p in word_parts(w))
-        self[written] = out = complex(total, written[-1] in ".!?")
+        known = tuple(p for p in word_parts(word) if p in self.weights) if word[0] not in ".!?\n" else ()
+        self[word] = out = known if known or word[0] in ".!?\n" else None
         return out
 
-    def sentences(self, text: str) -> np.ndarray:
-        """Probability of each sentence; a text without words counts as one sentence."""
-        words = text.lower().replace("\n", " . ").split()
-        w = np.fromiter(map(self.__getitem__, words), complex, len(words))
-        ends = np.cumsum(w.imag).astype(np.int64)
-        z = self.bias + np.bincount(ends - w.imag.astype(np.int64), w.real, 1)
-        return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+    def toxicity(self, text: str) -> float:
+        """Noisy-or of the sentences, beyond what sentences without any known part would give."""
+        clean, parts = 0.0, set()
+        for found in [*map(self.__getitem__, PIECE.findall(text.lower())), ()]:
+            if found:
+                parts.update(found)
+            elif found is not None and parts:
+                z = self.bias + sum(map(self.weights.__getitem__, sorted(parts)))
+                clean += np.logaddexp(0, self.bias) - np.logaddexp(0, z)
+                parts = set()
+        return float(-np.expm1(clean))
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_docs: int = 3000) -> dict[str, float]:
@@ -137,27 +153,27 @@ def fit(docs: DataFrame, labels: DataFrame, most_docs: int = 3000) -> dict[str,
         yield pa.RecordBatch.from_arrays([pa.array(list(weights)), pa.array(list(weights.values()))], ["part", "weight"])
 
     # 2 * most_docs rows at most: small enough to send to every task, and to learn from in one.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(1)
+    sample = docs.select("doc_id", "text").dropDuplicates(["doc_id"]).join(F.broadcast(chosen), "doc_id").repartition(1)
     return {"": -30.0} | {r[0]: r[1] for r in sample.mapInArrow(run, "part string, weight double").collect()}
 
 
 def score(docs: DataFrame, weights: dict[str, float], threshold: float = 0.7) -> DataFrame:
     """Add toxicity (0 to 1) and offending, the sentences that reach the threshold on their own, to every row.
 
-    Only the text is looked at; a null one counts as empty. ``docs`` must have
-    no columns of these names.
+    Only the text is looked at; a null one counts as empty. Columns of these
+    names are replaced.
     """
+    docs = docs.drop("toxicity", "offending")
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = SentenceScorer(weights)
+        scorer = TextScorer(weights)
         for b in batches:
             whole, where = [], []
             for text in b.column("text"):
                 text = text.as_py() or ""
-                p = float(1 - np.prod(1 - scorer.sentences(text)))
-                whole.append(min(1.0, max(0.0, p)))
-                where.append([s.strip() for s in SENTENCE.findall(text) if scorer.sentences(s)[0] >= threshold] if p >= threshold else [])
+                whole.append(scorer.toxicity(text))
+                where.append([s.strip() for s in SENTENCE.findall(text) if scorer.toxicity(s) >= threshold] if whole[-1] >= threshold else [])
             yield pa.RecordBatch.from_arrays(
                 [*(b.column(c) for c in names), pa.array(whole, pa.float64()), pa.array(where, pa.list_(pa.string()))],
                 [*names, "toxicity", "offending"])
@@ -166,4 +182,15 @@ def score(docs: DataFrame, weights: dict[str, float], threshold: float = 0.7) ->
     return docs.mapInArrow(run, f"{columns}, toxicity double, offending array<string>")
 
 
+def without_toxic(docs: DataFrame, weights: dict[str, float], threshold: float = 0.7) -> DataFrame:
+    """The rows, unchanged, whose toxicity is below the threshold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = TextScorer(weights)
+        for b in batches:
+            yield b.filter(pa.array([scorer.toxicity(text.as_py() or "") < threshold for text in b.column("text")], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 ship_by_value(__name__)
