@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data folder) and returns a table; all but the
 last return the columns of documents. ``run`` applies them in order, writing
-each result to the shared checkpoint folder.
+each result to the shared checkpoint folder. Every stage takes null and very
+long texts, repeated rows, empty tables and further columns of any name.
 """
 
 from __future__ import annotations
@@ -15,24 +16,23 @@ from tickframe.session import materialize, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents scored as toxic; the scores are learnt from the table of labels."""
-    weights = jobs.toxicity_weights(spark, docs, sf_dir)
-    return toxicity.score(docs, weights, jobs.TOXIC_FROM).where(F.col("toxicity") < jobs.TOXIC_FROM).select(docs.columns)
+    """Drop documents scored as toxic; the scores are learnt from the table of labels. Null texts stay."""
+    return toxicity.without_toxic(docs, jobs.toxicity_weights(spark, docs, sf_dir), jobs.TOXIC_FROM)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that several documents share from all but one of them."""
-    return _counted(line_runs.drop_shared_lines(docs).select(docs.columns))
+    """Drop lines that several documents share from all but one of them. Null texts become empty."""
+    return _counted(line_runs.drop_shared_lines(docs, counts=False))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group. Documents without words, and rows without a doc_id, stay."""
     gone = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return docs.join(materialize(gone, "near-copies"), "doc_id", "left_anti").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data, and terms that reveal it, by their kind."""
+    """Replace personal data, and terms that reveal it, by their kind. Null texts stay null."""
     return _counted(disclosure.sanitise(docs))
 
 
