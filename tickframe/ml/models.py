@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +33,8 @@ DATA_SIZE = 5000
 TEST_SIZE = 1000
 OVERFIT_DEPTH, OVERFIT_RATE = 10, 0.001
 
+STANDARD, STANDARD_LABEL, NEWEST = "_standard", "_standard_label", "_newest"
+
 
 def tail_split(rows: DataFrame, data_size: int = DATA_SIZE, test_size: int = TEST_SIZE, test_share: float | None = None) -> DataFrame:
     """Label each symbol's newest ``data_size`` rows: the newest ``test_size`` 'test', the rest 'train'.
@@ -59,6 +61,8 @@ def train_test_split(rows: DataFrame) -> DataFrame:
 def with_folds(train: DataFrame, k: int = FOLDS, stratify: str | None = None) -> DataFrame:
     """Add ``fold`` (0..k-1): contiguous blocks of each symbol's rows in time order.
 
+    ``_newest`` marks the newest tenth of each block.
+
     With ``stratify`` the blocks are formed separately within each label
     value, so every fold holds each class in proportion.
     """
@@ -66,8 +70,10 @@ def with_folds(train: DataFrame, k: int = FOLDS, stratify: str | None = None) ->
     numbered = series.with_position(train, keys, ["bar_end"], F.floor(F.col("bar_end") / F.lit(7 * 86400)), pos_col="_fpos")
     sizes = numbered.groupBy(*keys).agg(F.count(F.lit(1)).alias("_fn"))
     return (numbered.join(sizes, on=keys)
-            .withColumn("fold", F.floor(F.col("_fpos") * F.lit(k) / F.col("_fn")).cast("int"))
-            .drop("_fpos", "_fn"))
+            .withColumn("_place", F.col("_fpos") * F.lit(k) / F.col("_fn"))
+            .withColumn("fold", F.floor("_place").cast("int"))
+            .withColumn(NEWEST, F.col("_place") - F.col("fold") >= 0.9)
+            .drop("_fpos", "_fn", "_place"))
 
 
 @dataclass
@@ -78,9 +84,44 @@ class FitResult:
     metric: float | None
 
 
-def _pipeline(features: list[str], estimator) -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="skip")
-    return Pipeline(stages=[assembler, estimator])
+def _estimator(classify: bool, seed: int):
+    """Boosted trees that stop once the newest part of the training rows is predicted no better."""
+    kind = GBTClassifier if classify else GBTRegressor
+    out = {} if classify else {"predictionCol": STANDARD}
+    return kind(featuresCol="features", labelCol=STANDARD_LABEL, validationIndicatorCol=NEWEST, seed=seed, **out)
+
+
+def _assembled(data: DataFrame, assembler: VectorAssembler, centre: float, spread: float) -> DataFrame:
+    """Feature vectors with the label in units of its spread, so that the stopping rule suits any target."""
+    standard = (F.col("label") - F.lit(centre)) / F.lit(spread)
+    return assembler.transform(data).withColumn(STANDARD_LABEL, standard)
+
+
+def _scored(fitted, test: DataFrame, classify: bool) -> float:
+    """R^2 of a regressor or accuracy of a classifier."""
+    out = fitted.transform(test)
+    if classify:
+        return out.agg(F.avg((F.col("prediction") == F.col(STANDARD_LABEL)).cast("double"))).first()[0]
+    error = F.sum(F.pow(F.col(STANDARD_LABEL) - F.col(STANDARD), F.lit(2.0)))
+    row = out.agg(error, F.var_pop(STANDARD_LABEL) * F.count(F.lit(1))).first()
+    return 1 - row[0] / row[1]
+
+
+def _search(rows: DataFrame, estimator, grid: list[dict], classify: bool, parallelism: int) -> list[float | None]:
+    """Mean score of each setting over the folds that can be scored; None if there is none."""
+    spans = rows.groupBy("fold").agg(F.min(STANDARD_LABEL).alias("low"), F.max(STANDARD_LABEL).alias("high")).collect()
+    folds = sorted(r["fold"] for r in spans if classify or r["low"] < r["high"]) if len(spans) > 1 else []
+    parts = {f: (rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f)) for f in folds}
+
+    def one(task: tuple[int, dict]) -> float:
+        fold, setting = task
+        train, test = parts[fold]
+        return _scored(estimator.fit(train, setting), test, classify)
+
+    # Small training sets leave most of the cluster idle, so several fits run at once.
+    with ThreadPool(parallelism) as pool:
+        scores = pool.map(one, [(f, g) for g in grid for f in folds], chunksize=1)
+    return [sum(scores[i:i + len(folds)]) / len(folds) if folds else None for i in range(0, len(grid) * len(folds) or len(grid), len(folds) or 1)]
 
 
 def grid_fit(train: DataFrame, features: list[str], label: str, classify: bool = False, over_fit: bool = False,
@@ -88,38 +129,32 @@ def grid_fit(train: DataFrame, features: list[str], label: str, classify: bool =
     """Search depth x rate with time-ordered folds, then refit the best setting on all rows.
 
     Regressors are scored by R^2; classifiers (labels -1/+1, mapped to 0/1)
-    by accuracy. ``over_fit`` skips the search and uses depth 10, rate 0.001.
+    by accuracy. Folds without rows, and for regressors those whose labels are
+    all equal, can't be scored and don't count. Boosting stops early by the
+    newest tenth of each fold's rows. ``over_fit`` skips the search and uses
+    depth 10, rate 0.001.
     """
     data = train.withColumn("label", _label(label, classify)).dropna(subset=[*features, "label"])
-    if classify:
-        est = GBTClassifier(featuresCol="features", labelCol="label", seed=seed)
-        evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-    else:
-        est = GBTRegressor(featuresCol="features", labelCol="label", seed=seed)
-        evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="r2")
-    pipe = _pipeline(features, est)
-    if over_fit:
-        model = pipe.fit(_sized(data), {est.maxDepth: OVERFIT_DEPTH, est.stepSize: OVERFIT_RATE})
-        return FitResult(model, OVERFIT_DEPTH, OVERFIT_RATE, None)
-    grid = ParamGridBuilder().addGrid(est.maxDepth, list(depths)).addGrid(est.stepSize, list(rates)).build()
-    if len(grid) == 1:
-        # One candidate: cross-validation cannot change the choice, so fit it directly.
-        model = pipe.fit(_sized(data), grid[0])
-        return FitResult(model, grid[0][est.maxDepth], grid[0][est.stepSize], None)
     folded = with_folds(data, FOLDS, "label" if classify else None)
-    # Folds without rows can't be scored and don't count.
-    used = sorted(r[0] for r in folded.select("fold").distinct().collect())
-    if len(used) < 2:
-        model = pipe.fit(_sized(data), grid[0])
-        return FitResult(model, grid[0][est.maxDepth], grid[0][est.stepSize], None)
-    folded = _sized(folded.withColumn("fold", (F.array_position(F.lit(used), F.col("fold")) - 1).cast("int"))).cache()
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=len(used),
-                        parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(folded)
-    best = max(range(len(grid)), key=lambda i: cv_model.avgMetrics[i])
-    depth, rate = grid[best][est.maxDepth], grid[best][est.stepSize]
-    folded.unpersist()
-    return FitResult(cv_model.bestModel, depth, rate, cv_model.avgMetrics[best])
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="skip")
+    centre, spread = (0.0, 1.0) if classify else data.agg(F.avg("label"), F.stddev_pop("label")).first()
+    spread = spread or 1.0
+    rows = _sized(_assembled(folded, assembler, centre or 0.0, spread).select("fold", NEWEST, "features", STANDARD_LABEL)).persist()
+    est = _estimator(classify, seed)
+    if over_fit:
+        grid = [{est.maxDepth: OVERFIT_DEPTH, est.stepSize: OVERFIT_RATE}]
+    else:
+        grid = [{est.maxDepth: d, est.stepSize: r} for d in depths for r in rates]
+    # With one setting there is nothing to choose.
+    scores = _search(rows, est, grid, classify, parallelism) if len(grid) > 1 else [None]
+    best = max(range(len(grid)), key=lambda i: -math.inf if scores[i] is None else scores[i])
+    if rows.filter(NEWEST).limit(1).count() == 0:
+        est = est.copy().clear(est.validationIndicatorCol)
+    stages = [assembler, est.fit(rows, grid[best])]
+    if not classify:
+        stages.append(SQLTransformer(statement=f"SELECT *, {STANDARD} * {spread!r}D + {centre!r}D AS prediction FROM __THIS__"))
+    rows.unpersist()
+    return FitResult(PipelineModel(stages), grid[best][est.maxDepth], grid[best][est.stepSize], scores[best])
 
 
 ROWS_PER_PARTITION = 50_000
@@ -146,7 +181,7 @@ def predict(model: PipelineModel, rows: DataFrame, classify: bool = False) -> Da
     out = model.transform(rows)
     if classify:
         out = out.withColumn("prediction", F.when(F.col("prediction") > 0.5, 1).otherwise(-1).cast("int"))
-    return out.drop("features", "rawPrediction", "probability")
+    return out.drop("features", "rawPrediction", "probability", STANDARD)
 
 
 def has_rows(df: DataFrame) -> bool:
