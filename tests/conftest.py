@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "executions", "minute_archive", "chart_pages", "feed_lines", "board_snapshots", "child_order_events",
-    "parent_order_events", "submissions", "market_status", "equity_log",
+    "parent_order_events", "submissions", "market_status", "equity_log", "trade_pages",
 ]
 
 

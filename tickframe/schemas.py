@@ -52,6 +52,14 @@ CHART_PAGES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+TRADE_PAGES = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("before_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
 FEED_LINES = T.StructType([
     T.StructField("received_at", T.TimestampType()),
     T.StructField("line", T.StringType()),
@@ -127,6 +135,7 @@ INPUTS = {
     "executions": EXECUTIONS,
     "minute_archive": MINUTE_ARCHIVE,
     "chart_pages": CHART_PAGES,
+    "trade_pages": TRADE_PAGES,
     "feed_lines": FEED_LINES,
     "board_snapshots": BOARD_SNAPSHOTS,
     "child_order_events": CHILD_ORDER_EVENTS,

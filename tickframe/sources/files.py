@@ -7,7 +7,7 @@ file through ``_metadata.file_path`` instead of listing files on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,12 @@ def read_bar_files(spark: SparkSession, path: str, symbol: str | None = None) ->
         F.col("Close").alias("close"), F.col("Volume").alias("volume"))
 
 
+def is_trade_page(body: str = "body") -> Column:
+    """Whether a stored response is a page of trades: a JSON array, not an error object or other text."""
+    # from_json would wrap a single object into a one-element array; only arrays are pages.
+    return F.coalesce(F.ltrim(F.col(body)).startswith("[") & F.from_json(F.col(body), TRADE_PAGE).isNotNull(), F.lit(False))
+
+
 def decode_trade_pages(pages: DataFrame, body: str = "body") -> DataFrame:
     """Trades of stored trade-history pages (JSON arrays of up to 500 trades, newest first).
 
@@ -52,9 +58,7 @@ def decode_trade_pages(pages: DataFrame, body: str = "body") -> DataFrame:
     trades; repeated ids across overlapping pages are left for the caller's
     de-duplication.
     """
-    # from_json would wrap a single object (an error response) into a one-element array; only arrays are pages.
-    is_array = F.ltrim(F.col(body)).startswith("[")
-    parsed = pages.filter(is_array).withColumn("_t", F.from_json(F.col(body), TRADE_PAGE)).filter(F.col("_t").isNotNull())
+    parsed = pages.filter(is_trade_page(body)).withColumn("_t", F.from_json(F.col(body), TRADE_PAGE))
     keep = [c for c in pages.columns if c != body]
     t = parsed.select(*keep, F.explode("_t").alias("t"))
     us = iso_to_micros(F.col("t.exec_date"))
