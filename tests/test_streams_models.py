@@ -110,3 +110,31 @@ def test_split_and_baseline_accuracy_match_sql(spark, sf001):
     con = duck(sf001)
     assert_matches_sql(PM.tail_train_test_split(spark, sf001), con, PM.TAIL_TRAIN_TEST_SPLIT_SQL)
     assert_matches_sql(PM.holdout_accuracy(spark, sf001), con, PM.HOLDOUT_ACCURACY_SQL)
+
+
+class _Unscored:
+    """Stands in for a model and passes the feature rows on; the sum of the features is the prediction."""
+
+    def transform(self, rows):
+        return rows.withColumn("prediction", F.expr("macd_s_o + up + 2 * first_up + c_o + c_1_c + h_o + l_o"))
+
+
+def test_streamed_features_equal_batch_over_files_and_a_stop(spark, sf001, odd, tmp_path):
+    import pyarrow.parquet as pq
+    from tickframe.plans.features import STRATEGY_FEATURES, STRATEGY_LABEL, strategy_rows
+    from tickframe.plans.bars import five_minute_bars
+    for name, source in (("plain", sf001), ("odd", odd)):
+        folder, job = tmp_path / name, str(tmp_path / f"{name}-job")
+        folder.mkdir()
+        table = pq.read_table(os.path.join(source, "minute_archive.parquet"))
+        order = np.argsort(table.column("timestamp").to_numpy(), kind="stable")
+        parts = [table.take(p) for p in np.array_split(order, 4)]
+        for k, part in enumerate(parts[:2]):
+            pq.write_table(part, str(folder / f"minute_archive-{k}.parquet"))
+        early = ST.stream_scores(spark, str(folder), job, max_files=1, finish=False, model=_Unscored()).count()
+        for k, part in enumerate(parts[2:], 2):
+            pq.write_table(part, str(folder / f"minute_archive-{k}.parquet"))
+        got = ST.stream_scores(spark, str(folder), job, max_files=1, model=_Unscored())
+        want = _Unscored().transform(strategy_rows(five_minute_bars(spark, source), STRATEGY_FEATURES, STRATEGY_LABEL, require_label=False))
+        assert 0 < early < want.count()
+        assert_same_rows(spark_rows(got), spark_rows(want.select("symbol", "bar_end", "prediction")))

@@ -92,6 +92,20 @@ def archive_minute_bars(minute_archive: DataFrame) -> DataFrame:
     )
 
 
+def bucket_aggregates() -> list[Column]:
+    """What a coarser bar takes from its children, which have ``_child_up``, their direction."""
+    end = F.col("bar_end")
+    return [
+        F.max(end).alias("last_ts"),
+        F.min_by("open", F.when(F.col("open").isNotNull(), end)).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", F.when(F.col("close").isNotNull(), end)).alias("close"),
+        F.sum("volume").alias("volume"),
+        F.min_by("_child_up", end).alias("first_up"),
+    ]
+
+
 def resample(bars: DataFrame, width_s: int) -> DataFrame:
     """Coarser close-labelled bars from finer close-labelled ones.
 
@@ -107,16 +121,7 @@ def resample(bars: DataFrame, width_s: int) -> DataFrame:
     """
     child_up = F.col("up") if "up" in bars.columns else direction(F.col("open"), F.col("close"))
     b = bars.select("symbol", "bar_end", *PRICES, "volume", child_up.alias("_child_up"))
-    end = F.col("bar_end")
-    out = b.groupBy("symbol", ceil_multiple(end, width_s).alias("bucket")).agg(
-        F.max(end).alias("last_ts"),
-        F.min_by("open", F.when(F.col("open").isNotNull(), end)).alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", F.when(F.col("close").isNotNull(), end)).alias("close"),
-        F.sum("volume").alias("volume"),
-        F.min_by("_child_up", end).alias("first_up"),
-    )
+    out = b.groupBy("symbol", ceil_multiple(F.col("bar_end"), width_s).alias("bucket")).agg(*bucket_aggregates())
     return out.select(
         "symbol", F.col("bucket").alias("bar_end"), "last_ts", *PRICES, "volume",
         F.col("first_up").cast("int").alias("first_up"), direction(F.col("open"), F.col("close")).alias("up"),

@@ -92,6 +92,11 @@ def _average(x: np.ndarray, first: int, start: float | None, weight: float, seed
     return out
 
 
+def seeded_average(x: np.ndarray, start: float | None, weight: float, seed_row: int, seed_rows: int) -> np.ndarray:
+    """The average on each row of a series that follows the value ``start``, or begins at row 0 without one."""
+    return _average(x, 0, start, weight, seed_row, seed_rows)
+
+
 def _gain_and_loss(gain: np.ndarray, loss: np.ndarray, first: int, start: tuple[float, float] | None) -> tuple[np.ndarray, np.ndarray]:
     """Both averages behind the RSI, which depends on their proportion only."""
     a, b = (_average(x[:RSI_N + 1], 0, None, 1 / RSI_N, RSI_N, RSI_N) if start is None else np.full(first, np.nan) for x in (gain, loss))
