@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 from tickframe._shipping import ship_by_value
+from tickframe.llm.memory import returns_memory
 
 #: Characters on which Python and the tokenizer's own normaliser and splitter agree; other texts go through the latter.
 UNUSUAL = re.compile("[^\t-\r\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-\u012f\u0131-\u024f\u2010-\u2027\u20ac]")
@@ -177,6 +178,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     ids and an empty string; repeated rows give repeated results.
     """
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.set_threshold(50_000)  # ids and words form no cycles
         coder = BoundaryEncoder(tokenizer_file(path), lambda ids: (ids_to_bytes(ids), " ".join(map(tokens.get, ids))),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickframe._shipping import ship_by_value
 from tickframe.llm.columns import unused
+from tickframe.llm.memory import returns_memory
 from tickframe.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -71,6 +72,7 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
 def _contexts(docs: DataFrame) -> DataFrame:
     """For each line with an entity: the entity, the line, and the line's other terms."""
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
@@ -163,6 +165,7 @@ def find(docs: DataFrame, disclosure: float = 0.9, least_contexts: int = 3) -> D
     given, told = _with_terms(docs.drop("spans"), disclosure, least_contexts)
     names = [c for c in given.columns if c != told]
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for b in (part for whole in batches for part in slices(whole)):
@@ -202,6 +205,7 @@ def sanitise(docs: DataFrame, disclosure: float = 0.9, least_contexts: int = 3)
     given, told = _with_terms(docs, disclosure, least_contexts)
     names = docs.columns
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (part for whole in batches for part in slices(whole)):
             texts = b.column("text").to_pylist()

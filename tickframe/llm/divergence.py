@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe._shipping import ship_by_value
+from tickframe.llm.memory import returns_memory
 
 #: Common function words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -83,6 +84,7 @@ def references(docs: DataFrame, least_share: float = 0.01, least_words: int = 50
     A language needs enough words for a stable histogram, or that share of all words in a small table.
     """
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, common, total = class_table(), {w.encode(): k for k, w in enumerate(COMMON_WORDS)}, {}
         for b in batches:
@@ -122,6 +124,7 @@ def quality(docs: DataFrame, most_chars: float = 0.27, most_words: float = 0.2,
     """
     known, languages = references(docs)
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, common = class_table(), {w.encode(): k for k, w in enumerate(COMMON_WORDS)}
         for b in batches:

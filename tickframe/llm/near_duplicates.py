@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tickframe._shipping import ship_by_value
 from tickframe.llm.components import components
+from tickframe.llm.memory import returns_memory
 from tickframe.session import materialize
 
 #: 56 bands of 8 samples each: documents of similarity 0.8 share none with a chance of 1 in 29,000.
@@ -99,6 +100,7 @@ def most_odd_bits(similarity: float) -> int:
 def signatures(docs: DataFrame, width: int) -> DataFrame:
     """Size, fingerprint, band keys and bitmaps of every document's shingle set."""
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, sign = WordHashes(), signer()
         none = np.empty(0, np.int64)
@@ -123,6 +125,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """The whole shingle set of every document."""
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for b in batches:

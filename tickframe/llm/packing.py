@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tickframe._shipping import ship_by_value
 from tickframe.llm.bpe import BoundaryEncoder, ids_to_bytes, slices, tokenizer_file
+from tickframe.llm.memory import returns_memory
 from tickframe.session import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, rank long"
@@ -86,6 +87,7 @@ def plan(counts: dict[int, int], capacity: int) -> np.ndarray:
 def token_pieces(docs: DataFrame, capacity: int, end_id: int, path: str | None, with_ids: bool = False) -> DataFrame:
     """Tokenise each text, add ``end_id`` and cut what is longer than a sequence."""
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gc.set_threshold(50_000)  # ids and words form no cycles
         coder, end = BoundaryEncoder(tokenizer_file(path), ids_to_bytes, b"".join), ids_to_bytes([end_id])

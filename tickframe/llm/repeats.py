@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe._shipping import ship_by_value
+from tickframe.llm.memory import returns_memory
 
 WORD = re.compile(r"[^ \t-\r]+")
 #: Words searched together; a longer text is searched on its own.
@@ -207,6 +208,7 @@ def periodic_runs(docs: DataFrame, repeats: int = 4, shortest: int = 6) -> DataF
     if repeats < 4 or shortest < 6:
         raise ValueError("runs need at least 4 repeats and 6 words to be found in all cases")
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from tickframe._shipping import ship_by_value
+from tickframe.llm.memory import returns_memory
 
 NORMAL, BYTE = 1, 6
 BPE = 2
@@ -101,6 +102,7 @@ def count_tokens(docs: DataFrame, path: str | None = None, chunk: int = 16_384)
     Texts above ``chunk`` characters are encoded in chunks of that length.
     """
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = ChunkCounter(piece_file(path), chunk)
         for b in batches:

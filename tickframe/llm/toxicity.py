@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe._shipping import ship_by_value
+from tickframe.llm.memory import returns_memory
 
 LETTERS = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
@@ -145,6 +146,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_docs: int = 3000) -> dict[str,
     chosen = known.where("toxic").orderBy(order, "doc_id").limit(most_docs).union(
         known.where("not toxic").orderBy(order, "doc_id").limit(most_docs))
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("doc_id", "text", "toxic")), strict=True)),
                       key=lambda r: (r[0], r[1] or ""))
@@ -153,7 +155,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_docs: int = 3000) -> dict[str,
         yield pa.RecordBatch.from_arrays([pa.array(list(weights)), pa.array(list(weights.values()))], ["part", "weight"])
 
     # 2 * most_docs rows at most: small enough to send to every task, and to learn from in one.
-    sample = docs.select("doc_id", "text").dropDuplicates(["doc_id"]).join(F.broadcast(chosen), "doc_id").repartition(1)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).repartition(1)
     return {"": -30.0} | {r[0]: r[1] for r in sample.mapInArrow(run, "part string, weight double").collect()}
 
 
@@ -166,6 +168,7 @@ def score(docs: DataFrame, weights: dict[str, float], threshold: float = 0.7) ->
     docs = docs.drop("toxicity", "offending")
     names = docs.columns
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = TextScorer(weights)
         for b in batches:
@@ -185,6 +188,7 @@ def score(docs: DataFrame, weights: dict[str, float], threshold: float = 0.7) ->
 def without_toxic(docs: DataFrame, weights: dict[str, float], threshold: float = 0.7) -> DataFrame:
     """The rows, unchanged, whose toxicity is below the threshold."""
 
+    @returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = TextScorer(weights)
         for b in batches:
