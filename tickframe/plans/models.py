@@ -16,12 +16,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickframe.functions import from_satoshi
 from tickframe.ml import models as MM
 from tickframe.operators import features as FT
 from tickframe.operators import signals as S
 from tickframe.operators.bars import GAP_FILLED_COLUMNS, gap_filled
-from tickframe.operators.series import with_position
-from tickframe.plans.bars import _minute_bars, five_minute_bars
+from tickframe.operators.series import POS, with_position
+from tickframe.plans.bars import _minute_bars, five_minute_bars, minute_bars_from_trades
 from tickframe.plans.features import STRATEGY_FEATURES, STRATEGY_LABEL, strategy_rows
 from tickframe.plans.market import DECISION_CYCLE_S, tradable_windows
 from tickframe.plans.orders import _open_orders, flatten_intents_of, order_state
@@ -154,24 +155,30 @@ def score_latest_bar(spark: SparkSession, data_dir: str, model_path: str | None
     return MM.predict(model, latest).select("symbol", "bar_end", F.col("prediction").cast("double").alias("prediction"))
 
 
-def live_decision_threshold(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """At every five-minute boundary: score the bar, keep tradable windows, emit stop-and-reverse orders.
+def threshold_decisions(model, minutes: DataFrame, windows: DataFrame) -> DataFrame:
+    """What the model predicts at each five-minute boundary, and the order that follows from it.
 
-    Minute bars become gap-filled five-minute bars and features; the saved
-    model predicts the next close ratio; a window is tradable only when the
-    latest polled market status at its end is healthy (symbols never polled
-    are not tradable); the threshold rule turns the gated predictions into
-    orders.
+    ``minutes`` are close-labelled minute bars and ``windows`` the tradable
+    windows of the market. A bar decides if it has trades, all features and a
+    healthy window that ends with it; on other bars the position stays. One row per
+    deciding bar; side and size are null where no order is due.
     """
+    bars = materialize(gap_filled(minutes, DECISION_CYCLE_S))
+    rows = strategy_rows(bars, STRATEGY_FEATURES, STRATEGY_LABEL, require_label=False)
+    healthy = windows.filter("healthy").select("symbol", F.col("window_end").alias("bar_end"))
+    deciding = materialize(MM.predict(model, rows.join(healthy, ["symbol", "bar_end"], "left_semi")).select(
+        "symbol", "bar_end", F.col("prediction").cast("double").alias("prediction")))
+    steps = bars.select("symbol", "bar_end", POS).join(deciding, ["symbol", "bar_end"], "left")
+    return deciding.join(S.stop_and_reverse(steps, "prediction"), ["symbol", "bar_end"], "left")
+
+
+def live_decision_threshold(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Decisions of the saved strategy model on the traded symbols, with the stop-and-reverse orders they cause."""
     model, _ = saved_model(spark, data_dir, model_path)
-    scored = MM.predict(model, scoring_rows(spark, data_dir)).select("symbol", "bar_end", "prediction")
-    windows = tradable_windows(read_table(spark, data_dir, "market_status"), DECISION_CYCLE_S).select(
-        "symbol", F.col("window_end").alias("bar_end"), "healthy")
-    bars = five_minute_bars(spark, data_dir).select("symbol", "bar_end", "_pos")
-    gated = (bars.join(scored, on=["symbol", "bar_end"], how="left")
-             .join(windows, on=["symbol", "bar_end"], how="left")
-             .withColumn("prediction", F.when(F.coalesce(F.col("healthy"), F.lit(False)), F.col("prediction"))))
-    return S.stop_and_reverse(gated, "prediction")
+    trades = minute_bars_from_trades(spark, data_dir)
+    minutes = trades.select("symbol", (F.col("bar_start") + 60).alias("bar_end"), "open", "high", "low", "close",
+                            from_satoshi("volume_sat").alias("volume"))
+    return threshold_decisions(model, minutes, tradable_windows(read_table(spark, data_dir, "market_status"), DECISION_CYCLE_S))
 
 
 # Feature lists of the five hourly direction models that vote together.
