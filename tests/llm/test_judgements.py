@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -252,6 +253,22 @@ def test_layout_names_do_not_drop_the_article():
     assert page(f"<body><div hidden class=ad><p>{long}</p></div></body>") == ""
 
 
+def test_page_in_a_form_and_other_stories():
+    page, long = page_text.main_text, "A sentence of the article, with commas, and more. " * 5
+    text, nav = f"{long.strip()}\n\n{long.strip()}", "<nav>Home</nav><form><label>Search</label></form>"
+    assert page(f"<body><form id=page>{nav}<div><p>{long}</p><p>{long}</p></div><footer>Imprint</footer></form></body>") == text
+    story = f"<article><h1>Title</h1><p>{long}</p></article>"
+    teaser = "<article><h2>Another story</h2><p>It begins here, and then.</p></article>"
+    assert page(f"<body>{teaser}{story}{teaser}</body>") == page(f"<main>{teaser}{story}</main>") == f"Title\n\n{long.strip()}"
+    assert page(f"<main><h1>Title</h1><p>{long}</p>{teaser}</main>") == f"Title\n\n{long.strip()}"
+
+
+def test_deep_nesting_takes_linear_time():
+    began = time.perf_counter()
+    assert page_text.main_text("<div><b>x " * 30_000 + "end") .endswith("end")
+    assert time.perf_counter() - began < 5
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<b>", "text, ", "<", ">", "\"", "'", "<!--", "-->", "<script>", "<li>", "</article>", "<article>", "&amp;", "<br/>", "<div/>"])).map("".join))
 def test_broken_pages_do_no_harm(page):

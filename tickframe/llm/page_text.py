@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,9 +47,9 @@ READERS = re.compile(r"comment|respond|replies|disqus|discussion", re.I)
 MARKS = frozenset(".,;:!?")
 
 
-def set_aside(name: str, rest: str, inside: set[str]) -> bool:
+def set_aside(name: str, rest: str, in_article: bool) -> bool:
     """Whether an element is no part of an article by its kind or by how the page calls it."""
-    if name in ASIDE or name == "header" and not inside & {"article", "main"}:
+    if name in ASIDE or name == "header" and not in_article:
         return True
     if not rest.strip(" /") or name in ("html", "body", "main", "article"):
         return False
@@ -57,12 +58,41 @@ def set_aside(name: str, rest: str, inside: set[str]) -> bool:
         if key in ("class", "id", "role") and NAMED_ASIDE.search(value) or key == "hidden" \
                 or key == "aria-hidden" and value.lower() == "true" or key == "style" and re.search(r"display\s*:\s*none", value, re.I):
             return True
-        if key in ("class", "id") and re.search(r"(?:^|[\s_-])header(?:$|[\s_-])", value, re.I) and not inside & {"article", "main"}:
+        if key in ("class", "id") and re.search(r"(?:^|[\s_-])header(?:$|[\s_-])", value, re.I) and not in_article:
             return True
     return False
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
+class Paths:
+    """The tag paths of a page as a tree. Each ``article`` is a node of its own; other elements share their path."""
+
+    def __init__(self):
+        self.parent, self.name, self.number = [0], [""], {}
+
+    def below(self, node: int, name: str) -> int:
+        key = (node, name if name != "article" else len(self.name))
+        if key not in self.number:
+            self.number[key] = len(self.name)
+            self.parent.append(node)
+            self.name.append(name)
+        return self.number[key]
+
+    def nearest(self, names: tuple[str, ...]) -> list[int]:
+        """For each path the outermost node on it with one of these names, or 0."""
+        out = [0]
+        for node in range(1, len(self.name)):
+            out.append(out[self.parent[node]] or (node if self.name[node] in names else 0))
+        return out
+
+    def under(self, top: int) -> list[bool]:
+        """For each path whether it leads through a node."""
+        out = [top == 0]
+        for node in range(1, len(self.name)):
+            out.append(node == top or out[self.parent[node]])
+        return out
+
+
+def blocks(page: str) -> tuple[list[tuple[int, str]], Paths]:
     """Path and text of each block in page order, without elements set aside.
 
     An element that holds most of the page's text is no aside, whatever its
@@ -70,33 +100,43 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """
     spared: set[int] = set()
     while True:
-        out, held = _blocks(page, spared)
+        out, held, paths = _blocks(page, spared)
         rest = sum(len(t) for _, t in out)
         most = (rest + sum(n for n, _ in held.values())) / 2
         large = {at for at, (n, readers) in held.items() if n > most and (not readers or not rest)}
         if not large:
-            return out
+            return out, paths
         spared |= large
 
 
-def _blocks(page: str, spared: set[int]) -> tuple[list[tuple[tuple[str, ...], str]], dict[int, tuple[int, bool]]]:
-    """The blocks, and for each outermost element dropped for its name: where it starts, its characters and whether it is for comments."""
-    out, text, stack, dropped, at = [], [], [], 0, 0  # stack: (name, whether it is set aside)
+def _blocks(page: str, spared: set[int]) -> tuple[list[tuple[int, str]], dict[int, tuple[int, bool]], Paths]:
+    """The blocks, for each outermost element dropped for its name where it starts, its characters and whether it is for comments, and the paths."""
+    out, text, stack, dropped, at = [], [], [], 0, 0  # stack: (name, whether it is set aside, path)
     held, named = {}, None  # named: start of the element dropped for its name, and its depth
+    paths, inside = Paths(), Counter()  # inside: how many elements of each name are on the stack
 
     def flush() -> None:
         if text:
             words = " ".join(html.unescape("".join(text)).split())
             text.clear()
             if words:
-                out.append((tuple(n for n, _ in stack if n not in INLINE), words))
+                out.append((stack[-1][2] if stack else 0, words))
 
     def leave(depth: int) -> None:
         nonlocal dropped
-        flush()
-        dropped -= sum(d for _, d in stack[depth:])
+        for name, aside, _ in stack[depth:]:
+            dropped -= aside
+            inside[name] -= 1
         del stack[depth:]
 
+    def close(name: str) -> None:
+        """End the innermost element of this name and all in it."""
+        if inside[name]:
+            depth = len(stack) - 1
+            while stack[depth][0] != name:
+                depth -= 1
+            leave(depth)
+
     while True:
         if named and len(stack) <= named[1]:
             named = None
@@ -119,24 +159,22 @@ def _blocks(page: str, spared: set[int]) -> tuple[list[tuple[tuple[str, ...], st
         elif name in INLINE:
             # Only those set aside, and what they hold, are on the stack; the text around them is one block.
             if m["close"]:
-                names = [n for n, _ in stack] if dropped else []
-                if name in names:
-                    depth = len(names) - 1 - names[::-1].index(name)
-                    dropped -= sum(d for _, d in stack[depth:])
-                    del stack[depth:]
+                if dropped:
+                    close(name)
             elif not m["rest"].endswith("/"):
-                aside = bool(m["rest"]) and set_aside(name, m["rest"], set())
+                aside = bool(m["rest"]) and set_aside(name, m["rest"], False)
                 if aside or dropped:
-                    stack.append((name, aside))
+                    stack.append((name, aside, stack[-1][2] if stack else 0))
+                    inside[name] += 1
                     dropped += aside
         elif name in OPAQUE and not m["close"]:
             if name != "head" and not m["rest"].endswith("/"):
                 end = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(page, at)
                 at = end.end() if end else len(page)
         elif m["close"]:
-            names = [n for n, _ in stack]
-            if name in names:
-                leave(len(names) - 1 - names[::-1].index(name))
+            if inside[name]:
+                flush()
+                close(name)
         else:
             flush()
             over = ENDS.get(name, {"p"})
@@ -145,25 +183,27 @@ def _blocks(page: str, spared: set[int]) -> tuple[list[tuple[tuple[str, ...], st
                 k -= 1
                 depth = k if stack[k][0] in over else depth
             leave(depth)
-            aside = set_aside(name, m["rest"], {n for n, _ in stack})
-            if aside and name not in ASIDE and name != "header" and not HIDDEN.search(m["rest"]):
+            aside = set_aside(name, m["rest"], inside["article"] + inside["main"] > 0)
+            # Many sites put the whole page into one form.
+            if aside and (name == "form" or name not in ASIDE) and name != "header" and not HIDDEN.search(m["rest"]):
                 if m.start() in spared:
                     aside = False
                 elif not dropped:
                     named = m.start(), len(stack)
                     held[m.start()] = 0, bool(READERS.search(m["rest"]))
-            stack.append((name, aside))
+            stack.append((name, aside, paths.below(stack[-1][2] if stack else 0, name)))
+            inside[name] += 1
             dropped += aside
     flush()
-    return out, held
+    return out, held, paths
 
 
 def main_text(page: str | None, share: float = 0.5) -> str:
     """The article of a page: its blocks in order, joined by empty lines."""
-    found = blocks(page or "")
+    found, tree = blocks(page or "")
     if not found:
         return ""
-    paths: dict[tuple[str, ...], list[int]] = {}
+    paths: dict[int, list[int]] = {}
     for path, text in found:
         t = paths.setdefault(path, [0, 0, 0])
         t[0] += len(text)
@@ -177,14 +217,19 @@ def main_text(page: str | None, share: float = 0.5) -> str:
 
     fused = dict(zip(paths, smooth(length / n) * (1 + smooth(marks / n)), strict=True))
     # The element that holds most of the well-scored text is the article; short paths in it, like headings, belong to it.
-    weight: dict[tuple[str, ...], float] = {}
+    stories, mains = tree.nearest(("article",)), tree.nearest(("main",))
+    weight: dict[int, float] = {}
     for path, k in zip(paths, length, strict=True):
-        top = next((path[:i + 1] for i, name in enumerate(path) if name in ("article", "main")), path[:-1] or path)
+        top = stories[path] or mains[path] or tree.parent[path] or path
         weight[top] = weight.get(top, 0) + fused[path] * k
     article = max(weight, key=weight.get)
-    least = share * max(fused[p] for p in paths if p[:len(article)] == article)
-    semantic = article[-1:] in (("article",), ("main",))
-    return "\n\n".join(t for p, t in found if p[:len(article)] == article or not semantic and fused[p] >= least)
+    if stories[article] or mains[article]:
+        # What stands around the story in the same main part belongs to it, but no other story does.
+        main = mains[article] or -1
+        return "\n\n".join(t for p, t in found if stories[p] == stories[article] and (stories[p] or mains[p] == main) or not stories[p] and mains[p] == main)
+    within = tree.under(article)
+    least = share * max(fused[p] for p in paths if within[p])
+    return "\n\n".join(t for p, t in found if within[p] or fused[p] >= least)
 
 
 def extract(pages: DataFrame) -> DataFrame:
