@@ -75,6 +75,18 @@ def trades_to_bars(trades: DataFrame, width_s: int, label: str = "close", trade_
     return t.groupBy("symbol", bar_col).agg(*aggs)
 
 
+def _wider(bars: DataFrame, width_s: int, label: str, trade_ids: bool) -> DataFrame:
+    """Bars of several minutes from minute bars of the same label."""
+    name = "bar_end" if label == "close" else "bar_start"
+    at = F.col(name)
+    whole = ceil_multiple(at, width_s) if label == "close" else at - F.pmod(at, F.lit(width_s))
+    ids = ([F.min("first_trade_id").alias("first_trade_id"), F.max("last_trade_id").alias("last_trade_id")] if trade_ids
+           else [F.sum("trades").alias("trades")])
+    return bars.groupBy("symbol", whole.alias("_whole")).agg(
+        F.min_by("open", at).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"), F.max_by("close", at).alias("close"),
+        F.sum("volume_sat").cast("long").alias("volume_sat"), *ids).withColumnRenamed("_whole", name)
+
+
 def archive_minute_bars(minute_archive: DataFrame) -> DataFrame:
     """Close-labelled minute bars from the minute archive, one per (symbol, minute).
 

@@ -86,12 +86,31 @@ def _average(x: np.ndarray, first: int, start: float | None, weight: float, seed
             return out
         start = out[seed_row] = float(np.mean(x[seed_row - seed_rows + 1:seed_row + 1]))
         first = seed_row + 1
-    for i in range(first, len(x)):
-        start += (x[i] - start) * weight
-        out[i] = start
+    # Once a value is missing, so are all averages from there on.
+    missing = np.flatnonzero(np.isnan(x[first:]))
+    end = first + int(missing[0]) if len(missing) else len(x)
+    out[first:end] = _follow(x[first:end], start, 1 - weight)
     return out
 
 
+def _follow(x: np.ndarray, start: float, kept: float, step: int = 64) -> np.ndarray:
+    """``e = kept * e + (1 - kept) * x`` on every row after the value ``start``.
+
+    Within a block of rows every average is a weighted sum of the block's
+    values, which one matrix product gives for all blocks. Only the value that
+    each block hands to the next takes a step of its own.
+    """
+    n = len(x)
+    ages = np.subtract.outer(np.arange(step), np.arange(step))
+    weights = np.where(ages >= 0, (1 - kept) * kept ** np.maximum(ages, 0), 0.0)
+    own = np.pad(x, (0, -n % step)).reshape(-1, step) @ weights.T
+    before = np.empty(len(own))
+    for k, last in enumerate(own[:, -1]):
+        before[k] = start
+        start = start * kept**step + last
+    return (own + before[:, None] * kept ** np.arange(1, step + 1)).ravel()[:n]
+
+
 def seeded_average(x: np.ndarray, start: float | None, weight: float, seed_row: int, seed_rows: int) -> np.ndarray:
     """The average on each row of a series that follows the value ``start``, or begins at row 0 without one."""
     return _average(x, 0, start, weight, seed_row, seed_rows)
@@ -105,6 +124,11 @@ def _gain_and_loss(gain: np.ndarray, loss: np.ndarray, first: int, start: tuple[
     a, b = np.concatenate([a, np.empty(len(gain) - len(a))]), np.concatenate([b, np.empty(len(loss) - len(b))])
     first = first if start else RSI_N + 1
     g, l = start or (a[RSI_N], b[RSI_N])
+    ahead = [_average(x, first, s, 1 / RSI_N, RSI_N, RSI_N) for x, s in ((gain, g), (loss, l))]
+    if (ahead[0][first:] + ahead[1][first:] > 1e-100).all():
+        a[first:], b[first:] = ahead[0][first:], ahead[1][first:]
+        return a, b
+    # A long flat stretch: keep the proportion row by row.
     for i in range(first, len(gain)):
         g, l = _kept_apart(g + (gain[i] - g) / RSI_N, l + (loss[i] - l) / RSI_N)
         a[i], b[i] = g, l
