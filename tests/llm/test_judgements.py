@@ -94,9 +94,11 @@ def test_quality_rows(spark):
 def test_small_languages_are_not_judged_by_large_ones(spark):
     rows = [(i, " ".join(x for w in words(20_000, i) for x in (w, "the")), "en") for i in range(20)]
     rows += [(100 + i, " ".join(words(600, 100 + i)), "small") for i in range(10)] + [(200, " ".join(words(300, 200)), "tiny")]
-    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    junk = " ".join(w.translate(str.maketrans("w012345678", "#$%&*+/=@~")) for w in words(300, 300))
+    table = spark.createDataFrame([*rows, (300, junk, "made-up")], "doc_id long, text string, lang string")
     got = {r.doc_id: r for r in divergence.quality(table).collect()}
     assert all(got[i].kept for i, _, lang in rows if lang != "en")
+    assert not got[300].kept and not got[300].base_failed
     assert max(got[100 + i].word_distance for i in range(10)) < 0.1
 
 

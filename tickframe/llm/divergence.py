@@ -78,6 +78,11 @@ def distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(parts.sum(axis=-1), 0) / 2)
 
 
+def any_script(classes: np.ndarray) -> np.ndarray:
+    """Shares of the character classes with all letters in one, so that texts of any script compare."""
+    return np.concatenate([classes[..., [0]] + classes[..., [1]] + classes[..., [6]], classes[..., 2:6]], axis=-1)
+
+
 def references(docs: DataFrame, least_share: float = 0.01, least_words: int = 5000) -> tuple[np.ndarray, set[str | None]]:
     """Histogram totals of languages as distributions, and the names of these languages.
 
@@ -118,9 +123,10 @@ def quality(docs: DataFrame, most_chars: float = 0.27, most_words: float = 0.2,
     compare. As short texts differ from any reference by chance, the limit of
     the word distance rises by one over the root of the number of words.
     A null text counts as empty. The nearest reference decides whatever
-    language the row names, so a null or wrong one does no harm. Only where a
-    row names a language with too few words to tell how it is written, the
-    counts alone decide.
+    language the row names, so a null or wrong one does no harm. Where a row
+    names a language with too few words to tell how it is written, its common
+    words say nothing; the text is then held against the others by how much of it
+    is letters, digits, white space and marks.
     """
     known, languages = references(docs)
 
@@ -143,9 +149,11 @@ def quality(docs: DataFrame, most_chars: float = 0.27, most_words: float = 0.2,
                     by_chars, by_words = distance(c, known[:, :CLASSES]), distance(w, known[:, CLASSES:])
                     best = np.argmin(by_chars + by_words)
                     chars, far = float(by_chars[best]), float(by_words[best])
+                    if lang is not None and lang not in languages and far > most_words + n**-0.5:
+                        chars, far = float(distance(any_script(c), any_script(known[:, :CLASSES])).min()), 0.0
                 rows.append((key, n, len(text) - sum(map(text.count, WHITE)), sum(map(text.count, SYMBOLS)),
                              repeated_lines(text), repeats, failed,
-                             not failed and (chars <= most_chars and far <= most_words + n**-0.5 or lang is not None and lang not in languages),
+                             not failed and chars <= most_chars and far <= most_words + n**-0.5,
                              chars, far))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
