@@ -99,6 +99,7 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 20, least_docs: int =
     left = F.when(F.col(shared).isNull(), lines).otherwise(
         F.filter(lines, lambda x: ~F.array_contains(shared, key_hash(line_key(x)))))
     added = {"n_lines": F.size(lines).cast("long"), "n_dropped": (F.size(lines) - F.size(left)).cast("long")} if counts else {}
-    return docs.join(materialize(lost, "shared-lines"), "doc_id", "left").select(
+    # The table of lost lines grows with the documents, so it is never broadcast.
+    return docs.join(materialize(lost, "shared-lines").hint("merge"), "doc_id", "left").select(
         *(F.array_join(left, "\n").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in added),
         *(value.alias(name) for name, value in added.items()))
