@@ -10,7 +10,7 @@ some pages are stored twice, so bars are reduced to one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,14 +38,19 @@ def chart_page_rows(pages: DataFrame) -> DataFrame:
         "rows", F.from_json("body", _ROWS, {"mode": "PERMISSIVE"}))
 
 
-def decode_chart_pages(pages: DataFrame) -> DataFrame:
+def decode_chart_pages(pages: DataFrame, seen: Observation | None = None) -> DataFrame:
     """Bars of the chart pages; error bodies (objects, not arrays) are skipped.
 
+    ``seen`` counts, while the bars are computed, the responses (``pages``) and
+    those skipped (``errors``), repeats included.
+
     ``bar_ts`` is the API's label in epoch seconds (``epoch_ms / 1000``);
     fields after the sixth are ignored.
     """
-    rows = chart_page_rows(pages).filter(F.col("rows").isNotNull())
-    bars = rows.select("symbol", "period", "page_id", "fetched_at", F.explode("rows").alias("r")).select(
+    rows = chart_page_rows(pages)
+    if seen:
+        rows = rows.observe(seen, F.count(F.lit(1)).alias("pages"), F.count_if(F.col("rows").isNull()).alias("errors"))
+    bars = rows.filter(F.col("rows").isNotNull()).select("symbol", "period", "page_id", "fetched_at", F.explode("rows").alias("r")).select(
         "symbol", "period", "page_id", "fetched_at",
         F.floor(_field(0) / 1000).cast("long").alias("bar_ts"),
         _field(1).alias("open"), _field(2).alias("high"), _field(3).alias("low"),
@@ -54,15 +59,6 @@ def decode_chart_pages(pages: DataFrame) -> DataFrame:
     return _latest_copy(bars, ["open", "high", "low", "close", "volume"])
 
 
-def chart_page_errors(pages: DataFrame) -> DataFrame:
-    """Chart pages whose body holds no bar array, counted per symbol and period."""
-    return (
-        chart_page_rows(pages).filter(F.col("rows").isNull())
-        .dropDuplicates(["page_id"])
-        .groupBy("symbol", "period").agg(F.count(F.lit(1)).alias("error_pages"))
-    )
-
-
 def vendor_page_rows(pages: DataFrame) -> DataFrame:
     """Vendor pages with the bar arrays under ``result[<period>]`` (null when absent)."""
     parsed = F.from_json("body", _VENDOR, {"mode": "PERMISSIVE"})
