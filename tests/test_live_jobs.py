@@ -30,6 +30,19 @@ def test_jobs_equal_sql(spark, name):
         con, A.STRATEGY_DAILY_STATEMENT_SQL, abs_=1e-6)
 
 
+def test_scorecard_equals_sql(spark, sf001):
+    got = A.strategy_scorecard(spark, sf001).select("strategy", "fills", "round_trips", "wins", "losses", "realized", "max_drawdown", "low_tick")
+    assert_matches_sql(got, duck(sf001), A.STRATEGY_SCORECARD_SQL, abs_=1e-6)
+
+
+def test_replay_by_hand(spark):
+    rows = [("S", 300, 100.0, 1.01), ("S", 600, 110.0, 1.0), ("S", 900, 120.0, 0.99), ("S", 1500, 100.0, 1.2), ("T", 300, 5.0, 0.5)]
+    got = M.replay(spark.createDataFrame(rows, "symbol string, bar_end long, close double, prediction double"))
+    assert [tuple(r)[4:] for r in got.orderBy("symbol", "bar_end").collect()] == [
+        (1_000_000, 1_000_000, 0.0, 0.0), (1_000_000, 0, 0.1, 0.1), (-1_000_000, -2_000_000, 0.1, 0.2),
+        (1_000_000, 2_000_000, 0.2, 0.4), (-1_000_000, -1_000_000, 0.0, 0.0)]
+
+
 def test_statement_adds_up(spark, sf001):
     days = A.strategy_daily_statement(spark, sf001).groupBy("strategy", "symbol").agg(F.sum("realized"), F.sum("fills"))
     last = O.realized_pnl(spark, sf001).groupBy("strategy", "symbol").agg(F.max_by("realized_to_date", "seq"), F.count("*"))

@@ -13,7 +13,7 @@ import hashlib
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions import from_satoshi
@@ -155,6 +155,30 @@ def score_latest_bar(spark: SparkSession, data_dir: str, model_path: str | None
     return MM.predict(model, latest).select("symbol", "bar_end", F.col("prediction").cast("double").alias("prediction"))
 
 
+def replay(decided: DataFrame) -> DataFrame:
+    """Hold one unit on the predicted side from each bar's close to the next one's: position, orders, profit and equity.
+
+    ``decided`` has symbol, bar_end, close and prediction of the test rows, of
+    which a symbol has at most ``TEST_SIZE``; so one task can replay a symbol.
+    """
+    w = Window.partitionBy("symbol").orderBy("bar_end")
+    held = F.when(F.col("prediction") >= 1.0, S.UNIT_SAT).otherwise(-S.UNIT_SAT).cast("long")
+    d = decided.withColumn("position_sat", held).withColumn("_before", F.coalesce(F.lag("position_sat", 1).over(w), F.lit(0)))
+    gained = F.col("_before") * (F.col("close") - F.lag("close", 1).over(w)) / F.lit(100_000_000)
+    d = d.withColumn("profit", F.coalesce(gained, F.lit(0.0)))
+    return d.select("symbol", "bar_end", "close", "prediction", "position_sat", (F.col("position_sat") - F.col("_before")).alias("order_sat"),
+                    "profit", F.sum("profit").over(w).alias("equity"))
+
+
+def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the stop-and-reverse strategy on the held-out bars, by a model fitted on the bars before them."""
+    bars = materialize(five_minute_bars(spark, data_dir))
+    split = MM.train_test_split(strategy_rows(bars, STRATEGY_FEATURES, STRATEGY_LABEL))
+    decided = _fit_and_predict(split, STRATEGY_FEATURES, STRATEGY_LABEL, classify=False)
+    decided = materialize(decided.select("symbol", "bar_end", F.col("prediction").cast("double").alias("prediction")))
+    return replay(decided.join(bars.select("symbol", "bar_end", "close"), ["symbol", "bar_end"]))
+
+
 def threshold_decisions(model, minutes: DataFrame, windows: DataFrame) -> DataFrame:
     """What the model predicts at each five-minute boundary, and the order that follows from it.
 
