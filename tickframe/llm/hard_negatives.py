@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,8 +108,8 @@ def _tiles(anchors: DataFrame, rows: DataFrame, tile: Callable[[pa.Table, pa.Tab
     def meet(both: pa.Table) -> pa.Table:
         both = both.sort_by("vec_id")
         chosen = both.column("anchor")
-        left, right = both.filter(chosen), both.filter(pa.compute.invert(chosen))
-        width = int(pa.compute.max(pa.compute.list_value_length(both.column("v"))).as_py())
+        left, right = both.filter(chosen), both.filter(pc.invert(chosen))
+        width = int(pc.max(pc.list_value_length(both.column("v"))).as_py())
         return tile(left, right, multiply(_matrix(left.column("v"), width), _matrix(right.column("v"), width).T))
 
     grid = dealt(anchors, above, across, ("a", "r"), True).union(dealt(rows, across, above, ("r", "a"), False))
