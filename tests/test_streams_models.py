@@ -112,6 +112,14 @@ def test_split_and_baseline_accuracy_match_sql(spark, sf001):
     assert_matches_sql(PM.holdout_accuracy(spark, sf001), con, PM.HOLDOUT_ACCURACY_SQL)
 
 
+def test_folds_of_one_label_do_not_count(spark):
+    rng = np.random.default_rng(1)
+    rows = [("S", i, float(x), 1.0 + (0.01 if x > 0 and i < 240 else 0.0)) for i, x in enumerate(rng.normal(size=300))]
+    data = spark.createDataFrame(rows, "symbol string, bar_end long, f double, target double")
+    fit = MM.grid_fit(data, ["f"], "target", depths=[2, 3], rates=[0.3])
+    assert 0.5 < fit.metric <= 1  # the newest fold has no spread to explain
+
+
 class _Unscored:
     """Stands in for a model and passes the feature rows on; the sum of the features is the prediction."""
 
