@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, spark_rows
+from tickframe import schemas
 from tickframe.ml import models as MM
 from tickframe.plans import bars as B
 from tickframe.plans import streams as ST
@@ -146,3 +148,19 @@ def test_streamed_features_equal_batch_over_files_and_a_stop(spark, sf001, odd,
         want = _Unscored().transform(strategy_rows(five_minute_bars(spark, source), STRATEGY_FEATURES, STRATEGY_LABEL, require_label=False))
         assert 0 < early < want.count()
         assert_same_rows(spark_rows(got), spark_rows(want.select("symbol", "bar_end", "prediction")))
+
+
+def _store(spark, folder, name, rows):
+    """Store a table as a folder of part files."""
+    spark.createDataFrame(rows, schemas.INPUTS[name]).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_feed_table_of_part_files_is_captured(spark, tmp_path):
+    """Made-up lines: three trades, the last delivered twice."""
+    line = ('{"method":"channelMessage","params":{"channel":"lightning_executions_A","message":[{"id":%d,"side":"BUY","price":5.0,'
+            '"size":0.1,"exec_date":"2026-10-20T00:00:01.5Z","buy_child_order_acceptance_id":"b","sell_child_order_acceptance_id":"s"}]}}')
+    (tmp_path / "none").mkdir()
+    assert ST.feed_capture_stream(spark, str(tmp_path / "none")).count() == 0
+    _store(spark, tmp_path, "feed_lines", [(dt.datetime(2026, 10, 20, 0, n), line % i) for n, i in enumerate([7, 8, 9, 9])])
+    got = ST.feed_capture_stream(spark, str(tmp_path)).select("trade_id", F.minute("received_at")).collect()
+    assert sorted(map(tuple, got)) == [(7, 0), (8, 1), (9, 2)]

@@ -149,7 +149,7 @@ def grid_fit(train: DataFrame, features: list[str], label: str, classify: bool =
     scores = _search(rows, est, grid, classify, parallelism) if len(grid) > 1 else [None]
     best = max(range(len(grid)), key=lambda i: -math.inf if scores[i] is None else scores[i])
     if rows.filter(NEWEST).limit(1).count() == 0:
-        est = est.copy().clear(est.validationIndicatorCol)
+        est.clear(est.validationIndicatorCol)
     stages = [assembler, est.fit(rows, grid[best])]
     if not classify:
         stages.append(SQLTransformer(statement=f"SELECT *, {STANDARD} * {spread!r}D + {centre!r}D AS prediction FROM __THIS__"))
