@@ -164,3 +164,13 @@ def test_feed_table_of_part_files_is_captured(spark, tmp_path):
     _store(spark, tmp_path, "feed_lines", [(dt.datetime(2026, 10, 20, 0, n), line % i) for n, i in enumerate([7, 8, 9, 9])])
     got = ST.feed_capture_stream(spark, str(tmp_path)).select("trade_id", F.minute("received_at")).collect()
     assert sorted(map(tuple, got)) == [(7, 0), (8, 1), (9, 2)]
+
+
+def test_latest_book_of_part_files(spark, tmp_path):
+    """An older snapshot that is received later doesn't replace a newer one."""
+    (tmp_path / "none").mkdir()
+    assert ST.stream_latest_book(spark, str(tmp_path / "none")).count() == 0
+    at = dt.datetime(2026, 10, 20)
+    _store(spark, tmp_path, "board_snapshots", [(seq, s, at - dt.timedelta(seq), seq + 0.7, [(seq - 1.0, 1.0)], []) for seq, s in ((1, "A"), (5, "A"), (3, "A"), (2, "B"))])
+    got = ST.stream_latest_book(spark, str(tmp_path)).select("symbol", "seq", "mid", "best_bid", "best_ask").collect()
+    assert sorted(map(tuple, got)) == [("A", 5, 5, 4, None), ("B", 2, 2, 1, None)]
