@@ -152,7 +152,7 @@ def test_streamed_features_equal_batch_over_files_and_a_stop(spark, sf001, odd,
 
 def _store(spark, folder, name, rows):
     """Store a table as a folder of part files."""
-    spark.createDataFrame(rows, schemas.INPUTS[name]).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame(rows, schemas.INPUTS[name.split("-")[0]]).repartition(2).write.parquet(f"{folder}/{name}.parquet")
 
 
 def test_feed_table_of_part_files_is_captured(spark, tmp_path):
@@ -174,3 +174,16 @@ def test_latest_book_of_part_files(spark, tmp_path):
     _store(spark, tmp_path, "board_snapshots", [(seq, s, at - dt.timedelta(seq), seq + 0.7, [(seq - 1.0, 1.0)], []) for seq, s in ((1, "A"), (5, "A"), (3, "A"), (2, "B"))])
     got = ST.stream_latest_book(spark, str(tmp_path)).select("symbol", "seq", "mid", "best_bid", "best_ask").collect()
     assert sorted(map(tuple, got)) == [("A", 5, 5, 4, None), ("B", 2, 2, 1, None)]
+
+
+def test_trade_archive_of_part_files_and_a_later_file(spark, tmp_path):
+    """Made-up trades; a later file repeats one of them and adds another."""
+    folder, job = tmp_path / "in", str(tmp_path / "job")
+    folder.mkdir()
+    assert ST.trade_tape_stream_archive(spark, str(folder)).count() == 0
+    trade = lambda i: (i, "A", f"2026-10-2{i}T00:00:01.5Z", dt.datetime(2026, 10, 20), "BUY", 5.0, 0.1, "b", "s")
+    _store(spark, folder, "executions", [trade(i) for i in (1, 2, 2, 3)])
+    ST.trade_tape_stream_archive(spark, str(folder), job)
+    _store(spark, folder, "executions-later", [trade(i) for i in (3, 4)])
+    got = ST.trade_tape_stream_archive(spark, str(folder), job).select("trade_id", "trade_date").collect()
+    assert sorted(map(tuple, got)) == [(i, dt.date(2026, 10, 20 + i)) for i in (1, 2, 3, 4)]
