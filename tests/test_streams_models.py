@@ -122,6 +122,14 @@ def test_folds_of_one_label_do_not_count(spark):
     assert 0.5 < fit.metric <= 1  # the newest fold has no spread to explain
 
 
+def test_few_rows_still_give_a_classifier(spark):
+    """With under ten rows a fold, no row is set aside to stop the boosting early, in all folds or in some."""
+    for n, depths in ((10, [2]), (10, [2, 3]), (22, [2, 3])):
+        data = spark.createDataFrame([("S", i, float(i % 2), 2 * (i % 2) - 1) for i in range(n)], "symbol string, bar_end long, f double, target int")
+        model = MM.grid_fit(data, ["f"], "target", classify=True, depths=depths, rates=[0.3]).model
+        assert MM.predict(model, data, classify=True).filter("prediction = target").count() == n
+
+
 class _Unscored:
     """Stands in for a model and passes the feature rows on; the sum of the features is the prediction."""
 

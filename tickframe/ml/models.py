@@ -97,6 +97,14 @@ def _assembled(data: DataFrame, assembler: VectorAssembler, centre: float, sprea
     return assembler.transform(data).withColumn(STANDARD_LABEL, standard)
 
 
+def _fitted(estimator, train: DataFrame, setting: dict, stops: bool):
+    """Fit one setting; without newest rows (``stops`` false) boosting can't stop early and runs all its rounds."""
+    if not stops:
+        estimator = estimator.copy()
+        estimator.clear(estimator.validationIndicatorCol)
+    return estimator.fit(train, setting)
+
+
 def _scored(fitted, test: DataFrame, classify: bool) -> float:
     """R^2 of a regressor or accuracy of a classifier."""
     out = fitted.transform(test)
@@ -109,14 +117,14 @@ def _scored(fitted, test: DataFrame, classify: bool) -> float:
 
 def _search(rows: DataFrame, estimator, grid: list[dict], classify: bool, parallelism: int) -> list[float | None]:
     """Mean score of each setting over the folds that can be scored; None if there is none."""
-    spans = rows.groupBy("fold").agg(F.min(STANDARD_LABEL).alias("low"), F.max(STANDARD_LABEL).alias("high")).collect()
+    spans = rows.groupBy("fold").agg(F.min(STANDARD_LABEL).alias("low"), F.max(STANDARD_LABEL).alias("high"), F.max(NEWEST).alias("newest")).collect()
     folds = sorted(r["fold"] for r in spans if classify or r["low"] < r["high"]) if len(spans) > 1 else []
-    parts = {f: (rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f)) for f in folds}
+    parts = {f: (rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f), any(r["newest"] for r in spans if r["fold"] != f)) for f in folds}
 
     def one(task: tuple[int, dict]) -> float:
         fold, setting = task
-        train, test = parts[fold]
-        return _scored(estimator.fit(train, setting), test, classify)
+        train, test, stops = parts[fold]
+        return _scored(_fitted(estimator, train, setting, stops), test, classify)
 
     # Small training sets leave most of the cluster idle, so several fits run at once.
     with ThreadPool(parallelism) as pool:
@@ -148,9 +156,7 @@ def grid_fit(train: DataFrame, features: list[str], label: str, classify: bool =
     # With one setting there is nothing to choose.
     scores = _search(rows, est, grid, classify, parallelism) if len(grid) > 1 else [None]
     best = max(range(len(grid)), key=lambda i: -math.inf if scores[i] is None else scores[i])
-    if rows.filter(NEWEST).limit(1).count() == 0:
-        est.clear(est.validationIndicatorCol)
-    stages = [assembler, est.fit(rows, grid[best])]
+    stages = [assembler, _fitted(est, rows, grid[best], has_rows(rows.filter(NEWEST)))]
     if not classify:
         stages.append(SQLTransformer(statement=f"SELECT *, {STANDARD} * {spread!r}D + {centre!r}D AS prediction FROM __THIS__"))
     rows.unpersist()
