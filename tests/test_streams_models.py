@@ -137,6 +137,19 @@ class _Unscored:
         return rows.withColumn("prediction", F.expr("macd_s_o + up + 2 * first_up + c_o + c_1_c + h_o + l_o"))
 
 
+
+def test_tail_split_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def label(i):
+        seen.add(1)
+        return i * 300
+
+    rows = spark.range(0, 40, 1, 2).select(F.lit("A").alias("symbol"), F.udf(label, "long")("id").alias("bar_end"))
+    got = {r["bar_end"]: r["split"] for r in MM.tail_split(rows, data_size=10, test_size=4).collect()}
+    assert got == {i * 300: "test" if i >= 36 else "train" for i in range(30, 40)}
+    assert seen.value == 40
+
 def test_streamed_features_equal_batch_over_files_and_a_stop(spark, sf001, odd, tmp_path):
     import pyarrow.parquet as pq
     from tickframe.plans.features import STRATEGY_FEATURES, STRATEGY_LABEL, strategy_rows

@@ -41,9 +41,10 @@ def tail_split(rows: DataFrame, data_size: int = DATA_SIZE, test_size: int = TES
 
     With ``test_share`` that share of them, rounded up, is 'test' instead.
     Older rows are dropped. Ranks come from row positions numbered per
-    symbol from per-week counts, so a long history is never one task.
+    symbol from per-week counts, so a long history is never one task. The rows
+    are stored first, because numbering and counting read them several times.
     """
-    numbered = series.with_position(rows, ["symbol"], ["bar_end"], F.floor(F.col("bar_end") / F.lit(7 * 86400)))
+    numbered = series.with_position(materialize(rows), ["symbol"], ["bar_end"], F.floor(F.col("bar_end") / F.lit(7 * 86400)))
     sizes = numbered.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
     ranked = numbered.join(sizes, on="symbol").withColumn("_rank", F.col("_n") - F.col(POS))
     tests = F.lit(test_size) if test_share is None else F.ceil(F.least("_n", F.lit(data_size)) * F.lit(test_share))

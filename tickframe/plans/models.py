@@ -32,9 +32,14 @@ from tickframe.sources.tables import read_table
 MODEL_VERSION = "m1001"
 
 
+def stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-filled five-minute bars, stored once: features read their bars several times."""
+    return materialize(five_minute_bars(spark, data_dir))
+
+
 def strategy_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute strategy's feature rows with their train/test split (checkpointed)."""
-    rows = strategy_rows(five_minute_bars(spark, data_dir), STRATEGY_FEATURES, STRATEGY_LABEL)
+    rows = strategy_rows(stored_bars(spark, data_dir), STRATEGY_FEATURES, STRATEGY_LABEL)
     return materialize(MM.tail_split(rows))
 
 
@@ -59,14 +64,14 @@ def _fit_and_predict(split: DataFrame, features: list[str], label: str, classify
 
 def fit_return_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree regression of the next close ratio, grid-searched, predicting the test rows."""
-    rows = strategy_rows(five_minute_bars(spark, data_dir), STRATEGY_FEATURES, STRATEGY_LABEL)
+    rows = strategy_rows(stored_bars(spark, data_dir), STRATEGY_FEATURES, STRATEGY_LABEL)
     pred = _fit_and_predict(MM.train_test_split(rows), STRATEGY_FEATURES, STRATEGY_LABEL, classify=False)
     return pred.select("symbol", "bar_end", F.col(STRATEGY_LABEL).alias("label"), F.col("prediction").cast("double").alias("prediction"))
 
 
 def fit_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree classification of next-bar direction, grid-searched, predicting the test rows."""
-    rows = strategy_rows(five_minute_bars(spark, data_dir), STRATEGY_FEATURES, "target_up")
+    rows = strategy_rows(stored_bars(spark, data_dir), STRATEGY_FEATURES, "target_up")
     pred = _fit_and_predict(MM.train_test_split(rows), STRATEGY_FEATURES, "target_up", classify=True)
     return pred.select("symbol", "bar_end", F.col("target_up").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
 
@@ -77,8 +82,9 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     The prediction is the persistence forecast (the bar's own direction),
     the baseline any direction model has to beat.
     """
-    rows = strategy_rows(five_minute_bars(spark, data_dir), STRATEGY_FEATURES, STRATEGY_LABEL)
-    labelled = FT.build_features(five_minute_bars(spark, data_dir), ["target_up"], 300).select("symbol", "bar_end", "target_up")
+    bars = stored_bars(spark, data_dir)
+    rows = strategy_rows(bars, STRATEGY_FEATURES, STRATEGY_LABEL)
+    labelled = FT.build_features(bars, ["target_up"], 300).select("symbol", "bar_end", "target_up")
     test = MM.tail_split(rows).filter(F.col("split") == "test").join(labelled, on=["symbol", "bar_end"])
     hit = (F.col("up") == F.col("target_up")).cast("long")
     return test.groupBy("symbol").agg(F.count(F.lit(1)).alias("test_rows"), F.sum(hit).alias("hits")).select(
@@ -128,7 +134,7 @@ def generate_model(spark: SparkSession, rows: DataFrame, features: list[str], la
 
 def strategy_model_generate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The five-minute strategy's model job: train, evaluate, save model, spec and splits."""
-    rows = strategy_rows(five_minute_bars(spark, data_dir), STRATEGY_FEATURES, STRATEGY_LABEL)
+    rows = strategy_rows(stored_bars(spark, data_dir), STRATEGY_FEATURES, STRATEGY_LABEL)
     return generate_model(spark, rows, STRATEGY_FEATURES, STRATEGY_LABEL, MODEL_VERSION,
                           out_dir or model_dir(spark, data_dir), classify=False)
 
@@ -143,7 +149,7 @@ def saved_model(spark: SparkSession, data_dir: str, path: str | None = None):
 
 def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows with all features present (the label may be missing, as on the newest bar)."""
-    return strategy_rows(five_minute_bars(spark, data_dir), STRATEGY_FEATURES, STRATEGY_LABEL, require_label=False)
+    return strategy_rows(stored_bars(spark, data_dir), STRATEGY_FEATURES, STRATEGY_LABEL, require_label=False)
 
 
 def score_latest_bar(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -172,7 +178,7 @@ def replay(decided: DataFrame) -> DataFrame:
 
 def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the stop-and-reverse strategy on the held-out bars, by a model fitted on the bars before them."""
-    bars = materialize(five_minute_bars(spark, data_dir))
+    bars = stored_bars(spark, data_dir)
     split = MM.train_test_split(strategy_rows(bars, STRATEGY_FEATURES, STRATEGY_LABEL))
     decided = _fit_and_predict(split, STRATEGY_FEATURES, STRATEGY_LABEL, classify=False)
     decided = materialize(decided.select("symbol", "bar_end", F.col("prediction").cast("double").alias("prediction")))
@@ -272,7 +278,7 @@ def band_quote_decision(spark: SparkSession, data_dir: str, strategy: str | None
     the close. The flatten step cancels the strategy's open orders and closes
     its position from the recorded order events.
     """
-    bars = five_minute_bars(spark, data_dir)
+    bars = stored_bars(spark, data_dir)
     table = materialize(FT.build_features(bars, [*BAND_FEATURES, "target_over"], 300))
     table = table.withColumn("_touch", F.when(F.col("target_over"), 1).when(~F.col("target_over"), -1))
     touch = decided(spark, data_dir, "m3001", table, BAND_FEATURES, "_touch", over_fit=True)
